@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from collections import Counter
 from decimal import Decimal
@@ -28,6 +29,19 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
+class _Approx(float):
+    """A float that equals floats within a relative 1e-9 and hashes coarsely."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+    def __lt__(self, other):
+        return float(self) < float(other)
+
+
 def norm(v):
     if isinstance(v, Row):
         v = v.asDict(recursive=True)
@@ -40,7 +54,7 @@ def norm(v):
     if isinstance(v, (int, Decimal)):
         return Decimal(str(v)).normalize()
     if isinstance(v, float):
-        return round(v, 4)
+        return _Approx(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

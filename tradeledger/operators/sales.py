@@ -132,7 +132,7 @@ def product_price_stats(product: DataFrame, lines: DataFrame) -> DataFrame:
             F.sum("n").alias("lines"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
-            (F.sum(F.col("price") * F.col("n")) / F.sum("n")).cast("double").alias("avg_price"),
+            (F.sum(F.col("price") * F.col("n")).cast("double") / F.sum("n")).alias("avg_price"),
             F.first("list_price").alias("list_price"),
             F.coalesce(
                 F.sum(F.when(F.col("price") < F.col("list_price"), F.col("n"))), F.lit(0)

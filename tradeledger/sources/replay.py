@@ -1,0 +1,41 @@
+"""Replaying a table as a stream of files in a given order.
+
+A backfill, or a test of a stream job, needs a table to arrive as several
+micro-batches in its natural order. ``replay_files`` writes the table in
+``pieces`` consecutive ranges of an order column, one append per range, so a
+file stream source with ``maxFilesPerTrigger`` reads the ranges in order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tradeledger.operators.base import bucket_of, order_bounds
+from tradeledger.sources.schemas import SCHEMAS
+
+
+def replay_files(
+    df: DataFrame, order_col: str, out_dir: str, pieces: int = 4, files_per_piece: int = 1
+) -> int:
+    """Write ``df`` under ``out_dir`` as ``pieces`` ordered appends; return files per trigger."""
+    bounds = order_bounds(df, order_col, pieces)
+    keyed = df.withColumn("_piece", bucket_of(F.col(order_col), bounds))
+    for piece in range(len(bounds) + 1):
+        (
+            keyed.filter(F.col("_piece") == piece)
+            .drop("_piece")
+            .repartitionByRange(files_per_piece, order_col)
+            .write.mode("append")
+            .parquet(out_dir)
+        )
+    return files_per_piece
+
+
+def read_replay(spark: SparkSession, table: str, src_dir: str, files_per_trigger: int) -> DataFrame:
+    """Stream the replayed files of ``table`` with its fixed schema."""
+    return (
+        spark.readStream.schema(SCHEMAS[table])
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(src_dir)
+    )
