@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -75,3 +76,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def local_scratch_dir(label: str) -> str:
     """A fresh local folder; only for local-mode tests and examples."""
     return tempfile.mkdtemp(prefix=f"{label}-", dir=os.environ.get("TMPDIR", "/tmp"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers before a pandas UDF runs.
+
+    The package is zipped once per application and added with ``addPyFile``,
+    which hands it to every executor, so workers import the same code as the
+    driver wherever they start.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tradeledger-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "tradeledger"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
