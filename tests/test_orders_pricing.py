@@ -7,16 +7,24 @@ from conftest import data_dir
 from models import allocate_model, price_lines_model
 from pyspark.sql import functions as F
 
-from tradeledger.operators import orders, pricing
+from tradeledger.operators import base, orders, pricing
 from tradeledger.sources.schemas import SCHEMAS
 from tradeledger.sources.tables import ShopTables
 
 DATASETS = ["sf0.001", "odd"]
 
 
+@pytest.fixture(params=["one_bucket", "many_buckets"])
+def buckets(request, monkeypatch):
+    """Run ordered computations whole, or split into many small buckets."""
+    if request.param == "many_buckets":
+        monkeypatch.setattr(base, "ROWS_PER_BUCKET", 50)
+    return request.param
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("sequential_limit", [0, None])
-def test_allocation_matches_sequential_model(spark, dataset, sequential_limit):
+def test_allocation_matches_sequential_model(spark, dataset, sequential_limit, buckets):
     root = f"{data_dir()}/{dataset}"
     t = ShopTables(spark, root)
     decisions, items = orders.allocate(
@@ -31,7 +39,7 @@ def test_allocation_matches_sequential_model(spark, dataset, sequential_limit):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_basket_prices_match_sequential_model(spark, dataset):
+def test_basket_prices_match_sequential_model(spark, dataset, buckets):
     root = f"{data_dir()}/{dataset}"
     got = {
         (r.request_seq, r.item_pos): (r.product_id, r["count"], r.price)
@@ -44,7 +52,7 @@ def test_basket_prices_match_sequential_model(spark, dataset):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("max_rounds", [1, 12])
-def test_line_prices_match_sequential_model(spark, dataset, max_rounds, monkeypatch):
+def test_line_prices_match_sequential_model(spark, dataset, max_rounds, monkeypatch, buckets):
     root = f"{data_dir()}/{dataset}"
     t = ShopTables(spark, root)
     fold = pricing.fold_loyalty_prices
@@ -143,3 +151,21 @@ def test_loyalty_price_examples(spark):
     assert [r.price for r in df.collect()] == [
         Decimal("100.00"), Decimal("99.99"), Decimal("92.00"), Decimal("92.00"), Decimal("100.10"),
     ]
+
+
+def test_sequence_rank_and_running_sums_split_exactly(spark, monkeypatch):
+    monkeypatch.setattr(base, "ROWS_PER_BUCKET", 7)
+    rows = [(i * 3 + (i % 5), i % 4, (i * 37) % 11 - 5) for i in range(400)]
+    df = spark.createDataFrame(rows, "seq long, k long, v long")
+    spec = base.order_bounds(df, "seq")
+    assert len(set(spec.mapping)) > 10
+    ranked = {r.seq: r.rank for r in base.sequence_rank(df, "seq", bounds=spec).collect()}
+    assert ranked == {s: i + 1 for i, s in enumerate(sorted(r[0] for r in rows))}
+    sums = base.running_sums(df, ["k"], "seq", {"before": F.col("v")}, spec).collect()
+    want = {}
+    for k in range(4):
+        acc = 0
+        for seq, kk, v in sorted(r for r in rows if r[1] == k):
+            want[seq] = acc
+            acc += v
+    assert {r.seq: r.before for r in sums} == want

@@ -11,14 +11,18 @@ totals (a few hundred rows) are combined with a small window.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeledger.functions.money import zero_amount, line_amount, sum_amount
 
-# Number of order buckets for ranking and running sums; each bucket is one
-# task, so this bounds a single task to about 1/ORDER_BUCKETS of the rows.
-ORDER_BUCKETS = 256
+# Ordered computations split their input into about one bucket per
+# ROWS_PER_BUCKET rows (at most MAX_BUCKETS); a bucket is one task's work, so
+# no task holds more than about ROWS_PER_BUCKET rows of one key, however hot.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
 
 
 def line_totals_by_note(lines: DataFrame) -> DataFrame:
@@ -81,28 +85,73 @@ def zero_if_null(c: str | Column) -> Column:
 # Ordered computations without a global window.
 
 
-def order_bounds(df: DataFrame, order_col: str, buckets: int = ORDER_BUCKETS) -> list:
-    """Approximate quantiles of ``order_col`` cutting it into ``buckets`` ranges.
+@dataclass(frozen=True)
+class OrderBuckets:
+    """A split of an integer order column into ranges of similar row counts.
+
+    Values are first cut into ``len(mapping)`` equal-width fine ranges from
+    ``low``; ``mapping`` sends each fine range to its bucket, chosen from a
+    histogram so that buckets hold similar numbers of rows.
+    """
+
+    low: int
+    width: int
+    mapping: tuple[int, ...]
+
 
-    The result has at most ``buckets - 1`` values, a bounded aggregate; the
+def order_bounds(
+    df: DataFrame, order_col: str, buckets: int | None = None
+) -> OrderBuckets:
+    """Buckets for ``order_col`` from its range and a fine histogram.
+
+    ``buckets`` defaults to one per ``ROWS_PER_BUCKET`` rows. At most two
+    small aggregates (range and count, then counts per fine range); the
     buckets only balance work, exactness never depends on them.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(order_col, probs, 10_000).alias("q")).first()
-    bounds = row["q"] if row and row["q"] else []
-    return sorted(set(b for b in bounds if b is not None))
+    row = df.agg(
+        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
+    ).first()
+    if row is None or row["lo"] is None:
+        return OrderBuckets(0, 1, (0,))
+    if buckets is None:
+        buckets = min(MAX_BUCKETS, max(1, -(-row["n"] // ROWS_PER_BUCKET)))
+    low, high = int(row["lo"]), int(row["hi"])
+    if buckets <= 1:
+        return OrderBuckets(low, 1, (0,))
+    resolution = max(4096, 16 * buckets)
+    width = max(1, -(-(high - low + 1) // resolution))
+    fine = F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)).cast("int")
+    counts = dict(
+        (r["f"], r["n"])
+        for r in df.filter(F.col(order_col).isNotNull())
+        .groupBy(fine.alias("f"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    total = max(sum(counts.values()), 1)
+    mapping, seen = [], 0
+    for f in range(resolution):
+        mapping.append(min(buckets - 1, seen * buckets // total))
+        seen += counts.get(f, 0)
+    return OrderBuckets(low, width, tuple(mapping))
 
 
-def bucket_of(order: Column, bounds: list) -> Column:
-    """Index of the bucket holding ``order``: the number of bounds below it."""
-    if not bounds:
+def bucket_of(order: Column, spec: OrderBuckets) -> Column:
+    """Bucket index of ``order``: one division and one array lookup."""
+    if len(spec.mapping) == 1:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < order))
+    last = len(spec.mapping) - 1
+    fine = F.least(
+        F.greatest(F.floor((order - F.lit(spec.low)) / F.lit(spec.width)).cast("int"), F.lit(0)),
+        F.lit(last),
+    )
+    # One parsed expression, not one driver call per element.
+    table = F.expr(f"array({','.join(str(m) for m in spec.mapping)})")
+    return F.coalesce(F.element_at(table, fine + 1), F.lit(0))
 
 
 def sequence_rank(
-    df: DataFrame, order_col: str, rank_col: str = "rank", bounds: list | None = None
+    df: DataFrame, order_col: str, rank_col: str = "rank", bounds: OrderBuckets | None = None
 ) -> DataFrame:
     """Add the exact 1-based position of each row by a unique ``order_col``.
 
@@ -123,7 +172,7 @@ def sequence_rank(
         ).alias("_offset"),
     )
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    # The offsets frame has one row per bucket, at most ORDER_BUCKETS rows.
+    # The offsets frame has one row per bucket, at most MAX_BUCKETS rows.
     return (
         b.join(F.broadcast(offsets), "_bucket")
         .withColumn(rank_col, (F.col("_offset") + local).cast("long"))
@@ -137,7 +186,7 @@ def running_agg(
     order_col: str,
     value: Column,
     out_col: str,
-    bounds: list,
+    bounds: OrderBuckets,
     how: str = "sum",
     inclusive: bool = False,
 ) -> DataFrame:
@@ -145,10 +194,18 @@ def running_agg(
 
     ``inclusive`` adds the row itself. The window runs per key and order
     bucket; bucket totals are carried forward with a window over the buckets
-    of one key (at most ORDER_BUCKETS rows), so a hot key, or an empty key
+    of one key (at most MAX_BUCKETS rows), so a hot key, or an empty key
     list, is spread over many tasks. Sums over no rows are 0, maxima NULL.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
+    frame_end = Window.currentRow if inclusive else -1
+    if len(bounds.mapping) == 1:
+        # One bucket: the input is small enough for one window per key.
+        w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
+        result = agg(value).over(w)
+        if how == "sum":
+            result = F.coalesce(result, F.lit(0).cast(df.select(value.alias("_v")).schema[0].dataType))
+        return df.withColumn(out_col, result)
     v = "_rs_value"
     b = df.withColumn(v, value).withColumn("_rs_bucket", bucket_of(F.col(order_col), bounds))
     frame_end = Window.currentRow if inclusive else -1
@@ -183,7 +240,7 @@ def running_sums(
     keys: list[str],
     order_col: str,
     values: dict[str, Column],
-    bounds: list,
+    bounds: OrderBuckets,
     inclusive: bool = False,
 ) -> DataFrame:
     """Several running sums over the same key and order in one pass.
@@ -192,6 +249,15 @@ def running_sums(
     are those of :func:`running_agg` with ``how="sum"``.
     """
     names = list(values)
+    if len(bounds.mapping) == 1:
+        # One bucket: the input is small enough for one window per key.
+        end = Window.currentRow if inclusive else -1
+        w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
+        out = df
+        for n in names:
+            dtype = df.select(values[n].alias("_v")).schema[0].dataType
+            out = out.withColumn(n, F.coalesce(F.sum(values[n]).over(w), F.lit(0).cast(dtype)))
+        return out
     tmp = {n: f"_rs_v_{i}" for i, n in enumerate(names)}
     b = df.withColumn("_rs_bucket", bucket_of(F.col(order_col), bounds))
     for n in names:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tradeledger.functions.money import zero_amount, sum_amount
 from tradeledger.functions.calendar import month_start
 from tradeledger.operators.base import lines_with_notes
-from tradeledger.session import checkpoint_root
+from tradeledger.session import materialise
 from tradeledger.sources.schemas import AMOUNT
 from tradeledger.sources.tables import ShopTables
 
@@ -32,10 +32,6 @@ class CycleError(RuntimeError):
     """Parent links contain a cycle, so some chains never reach a root."""
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
 
 def parent_links(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_group_id") -> DataFrame:
     """``child, parent`` for every node whose parent exists."""
@@ -54,14 +50,14 @@ def _jump_rounds(links: DataFrame, n_nodes: int):
     Stops after the first empty round, or once ``2**k >= n_nodes`` (then the
     remaining rows are nodes on or below a cycle).
     """
-    jump = _materialise(links.select(F.col("child").alias("node"), F.col("parent").alias("anc")))
+    jump = materialise(links.select(F.col("child").alias("node"), F.col("parent").alias("anc")))
     k = 0
     while True:
         yield k, jump
         if jump.isEmpty() or (1 << k) >= max(n_nodes, 1):
             return
         j2 = jump.select(F.col("node").alias("anc"), F.col("anc").alias("anc2"))
-        jump = _materialise(jump.join(j2, "anc").select("node", F.col("anc2").alias("anc")))
+        jump = materialise(jump.join(j2, "anc").select("node", F.col("anc2").alias("anc")))
         k += 1
 
 
@@ -103,7 +99,7 @@ def roots_and_depths(
     """
     require_forest(nodes, id_col, parent_col)
     links = parent_links(nodes, id_col, parent_col)
-    state = _materialise(
+    state = materialise(
         nodes.select(F.col(id_col).alias("id"))
         .join(links.select(F.col("child").alias("id"), "parent"), "id", "left")
         .select(
@@ -120,7 +116,7 @@ def roots_and_depths(
         pending = moved.filter(F.col("up2") != F.col("up"))
         if pending.isEmpty():
             break
-        state = _materialise(
+        state = materialise(
             moved.select(
                 "id",
                 F.coalesce("up2", "up").alias("up"),
@@ -145,7 +141,7 @@ def ancestor_closure(
     """
     require_forest(nodes, id_col, parent_col)
     links = parent_links(nodes, id_col, parent_col)
-    reach = _materialise(
+    reach = materialise(
         links.select(
             F.col("child").alias("descendant_id"),
             F.col("parent").alias("ancestor_id"),
@@ -160,7 +156,7 @@ def ancestor_closure(
             F.col("ancestor_id").alias("ancestor_id"),
             F.col("distance").alias("d2"),
         )
-        step = _materialise(
+        step = materialise(
             jump.select(
                 "descendant_id", F.col("ancestor_id").alias("mid"), F.col("distance").alias("d1")
             )
@@ -168,7 +164,7 @@ def ancestor_closure(
             .select("descendant_id", "ancestor_id", (F.col("d1") + F.col("d2")).alias("distance"))
         )
         span *= 2
-        reach = _materialise(reach.unionByName(step))
+        reach = materialise(reach.unionByName(step))
         jump = step.filter(F.col("distance") == span)
     pairs = reach.select("ancestor_id", "descendant_id", F.col("distance").cast("int"))
     if include_self:

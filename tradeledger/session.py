@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar days, adaptive execution with
 # skew handling and partition coalescing, and Arrow for pandas exchange.
@@ -100,3 +100,16 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, store it under the checkpoint folder, read it back.
+
+    Used by iterative jobs after every round: the result has a one-step
+    lineage, survives the loss of executors (it lives in the shared folder),
+    and carries real file sizes for adaptive join planning.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
