@@ -89,15 +89,17 @@ def require_forest(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
 
 
 def roots_and_depths(
-    nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_group_id"
+    nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_group_id", checked: bool = False
 ) -> DataFrame:
     """``id, root_id, depth`` by pointer jumping towards the root.
 
     ``up`` starts at the parent (or the node itself for a root) and is
     replaced by ``up(up)`` each round while ``depth`` adds up the hops; after
-    ``log2(depth)`` rounds every ``up`` is a root.
+    ``log2(depth)`` rounds every ``up`` is a root. ``checked`` skips the
+    cycle check when the caller has just made it.
     """
-    require_forest(nodes, id_col, parent_col)
+    if not checked:
+        require_forest(nodes, id_col, parent_col)
     links = parent_links(nodes, id_col, parent_col)
     state = materialise(
         nodes.select(F.col(id_col).alias("id"))
@@ -133,13 +135,16 @@ def ancestor_closure(
     id_col: str = "id",
     parent_col: str = "parent_group_id",
     include_self: bool = True,
+    checked: bool = False,
 ) -> DataFrame:
     """``ancestor_id, descendant_id, distance`` for all ancestor pairs.
 
     With ``include_self`` every node is also paired with itself at distance 0.
-    Raises :class:`CycleError` on a cycle.
+    Raises :class:`CycleError` on a cycle; ``checked`` skips that check when
+    the caller has just made it.
     """
-    require_forest(nodes, id_col, parent_col)
+    if not checked:
+        require_forest(nodes, id_col, parent_col)
     links = parent_links(nodes, id_col, parent_col)
     reach = materialise(
         links.select(
@@ -148,24 +153,22 @@ def ancestor_closure(
             F.lit(1).alias("distance"),
         )
     )
-    jump = reach
     span = 1
-    while not jump.isEmpty():
+    # The pairs at distance exactly ``span`` are each node's span-th ancestor.
+    while not reach.filter(F.col("distance") == span).isEmpty():
+        jump = reach.filter(F.col("distance") == span).select(
+            "descendant_id", F.col("ancestor_id").alias("mid"), F.col("distance").alias("d1")
+        )
         r = reach.select(
             F.col("descendant_id").alias("mid"),
             F.col("ancestor_id").alias("ancestor_id"),
             F.col("distance").alias("d2"),
         )
-        step = materialise(
-            jump.select(
-                "descendant_id", F.col("ancestor_id").alias("mid"), F.col("distance").alias("d1")
-            )
-            .join(r, "mid")
-            .select("descendant_id", "ancestor_id", (F.col("d1") + F.col("d2")).alias("distance"))
+        step = jump.join(r, "mid").select(
+            "descendant_id", "ancestor_id", (F.col("d1") + F.col("d2")).alias("distance")
         )
-        span *= 2
         reach = materialise(reach.unionByName(step))
-        jump = step.filter(F.col("distance") == span)
+        span *= 2
     pairs = reach.select("ancestor_id", "descendant_id", F.col("distance").cast("int"))
     if include_self:
         selves = nodes.select(
@@ -177,6 +180,14 @@ def ancestor_closure(
     return pairs
 
 
+def roots_from_closure(closure: DataFrame) -> DataFrame:
+    """``id, root_id, depth`` read off a closure that includes self pairs."""
+    return closure.groupBy(F.col("descendant_id").alias("id")).agg(
+        F.max_by("ancestor_id", "distance").alias("root_id"),
+        F.max("distance").cast("int").alias("depth"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Group jobs
 
@@ -343,9 +354,11 @@ def root_group_monthly_revenue(
     Lines are reduced per (product, month) before joining the root's
     products, so a product in many trees is joined once per month.
     """
-    rd = roots_and_depths(groups)
-    roots = rd.filter(F.col("depth") == 0).select(F.col("id").alias("group_id"))
-    root_products = subtree_products(groups, membership).join(roots, "group_id")
+    closure = ancestor_closure(groups)
+    roots = roots_from_closure(closure).filter(F.col("depth") == 0).select(
+        F.col("id").alias("group_id")
+    )
+    root_products = subtree_products(groups, membership, closure).join(roots, "group_id")
     dated = notes.filter(F.col("order_date").isNotNull())
     per_product_month = (
         lines_with_notes(lines, dated, month_start("order_date").alias("month"))
@@ -375,8 +388,9 @@ def group_summary(groups: DataFrame, membership: DataFrame, null_root: bool = Fa
     ``null_root=True`` reports ``root_id`` as NULL throughout, the literal
     behaviour of the original root lookup.
     """
-    rd = roots_and_depths(groups)
-    counts = subtree_product_count(groups, membership)
+    closure = materialise(ancestor_closure(groups))
+    rd = roots_from_closure(closure)
+    counts = subtree_product_count(groups, membership, closure)
     parents = groups.select(
         F.col("id").alias("parent_group_id"), F.col("name").alias("parent_group_name")
     )
