@@ -21,7 +21,7 @@ def replay_files(
     """Write ``df`` under ``out_dir`` as ``pieces`` ordered appends; return files per trigger."""
     bounds = order_bounds(df, order_col, pieces)
     keyed = df.withColumn("_piece", bucket_of(F.col(order_col), bounds))
-    for piece in range(len(bounds) + 1):
+    for piece in sorted(set(bounds.mapping)):
         (
             keyed.filter(F.col("_piece") == piece)
             .drop("_piece")
