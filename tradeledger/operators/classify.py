@@ -7,7 +7,7 @@ Matching every product against every group would be a nested-loop join over
 all pairs. Instead each group picks an *anchor*: up to ``ANCHOR_LEN``
 characters of the longest literal stretch of its pattern, text that every
 matching product name contains verbatim. Products emit each distinct
-substring of their whole name of length 1..``ANCHOR_LEN``; an equi-join on
+substring of their whole name of the anchor lengths in use; an equi-join on
 the anchor yields candidate pairs, and the real LIKE decides. Groups made only
 of wildcards match by name length alone and are joined on a capped length
 bucket. Both joins are ordinary shuffle (or adaptive broadcast) equi-joins.
@@ -34,15 +34,15 @@ def _substrings_of_length(k: int):
     return lambda i: F.substring(F.col("name"), i, k)
 
 
-def _name_grams(products: DataFrame) -> DataFrame:
-    """``product_id, name, gram``: distinct substrings of length 1..ANCHOR_LEN."""
+def _name_grams(products: DataFrame, lengths: list[int]) -> DataFrame:
+    """``product_id, name, gram``: distinct substrings of the given lengths."""
     n = F.length("name")
     grams = [
         F.when(
             n >= k,
             F.transform(F.sequence(F.lit(1), n - k + 1), _substrings_of_length(k)),
         ).otherwise(F.array().cast("array<string>"))
-        for k in range(1, ANCHOR_LEN + 1)
+        for k in lengths
     ]
     return products.select(
         F.col("id").alias("product_id"),
@@ -67,8 +67,12 @@ def classify_products(products: DataFrame, groups: DataFrame) -> DataFrame:
     named = products.filter(F.col("name").isNotNull()).select("id", "name")
 
     anchored = pats.filter(F.length("anchor") > 0)
+    # At most ANCHOR_LEN distinct values: products emit only grams of these lengths.
+    lengths = sorted(
+        r["n"] for r in anchored.select(F.length("anchor").alias("n")).distinct().collect()
+    ) or [ANCHOR_LEN]
     by_anchor = (
-        _name_grams(named)
+        _name_grams(named, lengths)
         .join(anchored.withColumnRenamed("anchor", "gram"), "gram")
         .filter(F.like(F.col("name"), F.col("pattern")))
         .select("product_id", "group_id")

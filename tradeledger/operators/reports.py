@@ -316,8 +316,8 @@ def firm_ranking_by_units(
         .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     )
     empty_note_firms = (
-        note_totals_frame(notes, lines)
-        .filter(F.col("line_count") == 0)
+        notes.select(F.col("id").alias("note_id"), "firm_id")
+        .join(lines.select("note_id"), "note_id", "left_anti")
         .select("firm_id")
         .distinct()
     )
