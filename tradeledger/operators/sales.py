@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeledger.functions.calendar import month_start
+from tradeledger.functions.calendar import as_date, month_start
 from tradeledger.functions.money import zero_amount, sum_amount
 from tradeledger.operators.base import firm_spend_frame, lines_with_notes, note_totals_frame
 from tradeledger.sources.schemas import AMOUNT
@@ -270,3 +270,42 @@ def repeated_note_lines(lines: DataFrame) -> DataFrame:
 def repeated_note_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return repeated_note_lines(ShopTables(spark, root).product_in_note)
 
+
+
+# A note unpaid this many days after its order date counts as overdue.
+OVERDUE_DAYS = 30
+
+
+def firm_payment_delays(
+    notes: DataFrame, lines: DataFrame, as_of=None, overdue_days: int = OVERDUE_DAYS
+) -> DataFrame:
+    """Per firm: how long it takes to pay, and what it owes past the due date.
+
+    Over dated notes only: ``paid_notes``, mean and longest days from order
+    to payment of paid notes; ``overdue_notes`` and ``overdue_amount``: unpaid
+    notes ordered more than ``overdue_days`` days before ``as_of`` and their
+    line totals (0.00 if none).
+    """
+    as_of = as_date(as_of)
+    dated = notes.filter(F.col("order_date").isNotNull())
+    delay = F.datediff("payment_date", "order_date")
+    overdue = F.col("payment_date").isNull() & (
+        F.datediff(F.lit(as_of), F.col("order_date")) > overdue_days
+    )
+    return (
+        note_totals_frame(dated, lines)
+        .groupBy("firm_id")
+        .agg(
+            F.count("payment_date").alias("paid_notes"),
+            F.avg(delay).alias("avg_days_to_pay"),
+            F.max(delay).alias("max_days_to_pay"),
+            F.count(F.when(overdue, 1)).alias("overdue_notes"),
+            F.coalesce(F.sum(F.when(overdue, F.col("amount"))), zero_amount())
+            .cast(AMOUNT).alias("overdue_amount"),
+        )
+    )
+
+
+def firm_payment_delays_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return firm_payment_delays(t.delivery_note, t.product_in_note, as_of)
