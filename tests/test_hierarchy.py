@@ -100,3 +100,9 @@ def test_worker_reporting_lines(spark):
     )
     got = {(r.worker_id, r.boss_id): r.distance for r in hierarchy.worker_reporting_lines(w).collect()}
     assert got == {(2, 1): 1, (3, 2): 1, (3, 1): 2}
+
+
+def test_is_ancestor_is_strict(spark):
+    pairs = spark.createDataFrame([(1, 4), (1, 6), (4, 4), (6, 1), (99, 6)], "child_id long, ancestor_id long")
+    got = {(r.child_id, r.ancestor_id): r.is_ancestor for r in hierarchy.is_ancestor(pairs, groups(spark, TREE)).collect()}
+    assert got == {(1, 4): True, (1, 6): True, (4, 4): False, (6, 1): False, (99, 6): False}

@@ -200,6 +200,23 @@ def group_closure_job(spark: SparkSession, root: str) -> DataFrame:
     return group_closure(ShopTables(spark, root).product_group)
 
 
+def is_ancestor(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``child_id, ancestor_id, is_ancestor`` for each pair.
+
+    True when ``ancestor_id`` is reached from ``child_id`` by one or more
+    parent links; false for a group itself, for a root's parent and for an
+    unknown child.
+    """
+    strict = (
+        ancestor_closure(groups, include_self=False)
+        .select(F.col("descendant_id").alias("child_id"), "ancestor_id")
+        .withColumn("hit", F.lit(True))
+    )
+    return pairs.join(strict, ["child_id", "ancestor_id"], "left").select(
+        "child_id", "ancestor_id", F.coalesce("hit", F.lit(False)).alias("is_ancestor")
+    )
+
+
 def group_root(groups: DataFrame) -> DataFrame:
     return roots_and_depths(groups).select("id", "root_id")
 
