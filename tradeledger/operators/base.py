@@ -4,9 +4,10 @@ Note-level totals and firm spend are computed once per job from the line
 table, pre-aggregated by note before any join with a dimension.
 
 Two helpers give exact ordered computations without a window over a whole
-table or a whole hot key: the order column is cut into quantile buckets of
-similar size, each bucket is handled by its own task, and the per-bucket
-totals (a few hundred rows) are combined with a small window.
+table or a whole hot key: the order column is cut into buckets of similar
+row counts (from a histogram, about one per ``ROWS_PER_BUCKET`` rows), each
+bucket is handled by its own task, and the per-bucket totals (at most
+``MAX_BUCKETS`` rows) are combined with a small window.
 """
 
 from __future__ import annotations
