@@ -73,11 +73,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def local_scratch_dir(label: str) -> str:
-    """A fresh local folder; only for local-mode tests and examples."""
-    return tempfile.mkdtemp(prefix=f"{label}-", dir=os.environ.get("TMPDIR", "/tmp"))
-
-
 _SHIPPED: set[str] = set()
 
 
