@@ -51,13 +51,17 @@ def test_basket_prices_match_sequential_model(spark, dataset, buckets):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("max_rounds", [1, 12])
-def test_line_prices_match_sequential_model(spark, dataset, max_rounds, monkeypatch, buckets):
+@pytest.mark.parametrize("max_rounds,tail_limit", [(1, None), (1, 0), (12, None)])
+def test_line_prices_match_sequential_model(
+    spark, dataset, max_rounds, tail_limit, monkeypatch, buckets
+):
+    """Tail fold after one round, pure Spark rounds (no tail fits), default rounds."""
     root = f"{data_dir()}/{dataset}"
     t = ShopTables(spark, root)
     fold = pricing.fold_loyalty_prices
     monkeypatch.setattr(
-        pricing, "fold_loyalty_prices", lambda items, history: fold(items, history, max_rounds)
+        pricing, "fold_loyalty_prices",
+        lambda items, history: fold(items, history, max_rounds, tail_limit),
     )
     result = pricing.price_new_lines(t.note_line_feed, t.delivery_note, t.product, t.product_in_note)
     got = {r.line_seq: (r.price, r.accepted, r.reason) for r in result.collect()}
