@@ -309,3 +309,45 @@ def firm_payment_delays(
 def firm_payment_delays_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = ShopTables(spark, root)
     return firm_payment_delays(t.delivery_note, t.product_in_note, as_of)
+
+
+# Months of sales that set the rate at which stock is used up.
+COVER_MONTHS = 12
+
+
+def product_stock_cover(
+    product: DataFrame, notes: DataFrame, lines: DataFrame, as_of=None, months: int = COVER_MONTHS
+) -> DataFrame:
+    """Per product: months its stock on hand lasts at the recent sales rate.
+
+    ``units_sold`` sums line counts of notes ordered in the ``months`` months
+    before ``as_of`` (``as_of`` excluded); ``monthly_rate`` is that over
+    ``months``. ``months_of_cover`` is stock over the rate, NULL when stock is
+    unknown or nothing sold. Every product is listed once, to plan purchasing.
+    """
+    as_of = as_date(as_of)
+    window = notes.filter(
+        (F.col("order_date") >= F.add_months(F.lit(as_of), -months))
+        & (F.col("order_date") < F.lit(as_of))
+    )
+    sold = (
+        lines_with_notes(lines.select("note_id", "product_id", "count"), window)
+        .groupBy("product_id")
+        .agg(F.sum("count").cast("long").alias("units_sold"))
+    )
+    units = F.coalesce(F.col("units_sold"), F.lit(0).cast("long"))
+    return (
+        product.select(F.col("id").alias("product_id"), "name", F.col("count").alias("stock"))
+        .join(sold, "product_id", "left")
+        .select(
+            "product_id", "name", "stock",
+            units.alias("units_sold"),
+            (units.cast("double") / months).alias("monthly_rate"),
+            F.when(units > 0, F.col("stock").cast("double") * months / units).alias("months_of_cover"),
+        )
+    )
+
+
+def product_stock_cover_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = ShopTables(spark, root)
+    return product_stock_cover(t.product, t.delivery_note, t.product_in_note, as_of)
