@@ -1,5 +1,6 @@
 """Stream jobs equal their batch forms; a rerun on the same checkpoint adds nothing."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.operators import classify, orders, pricing
 from tradeledger.operators.base import firm_spend_frame
+from tradeledger.operators.feed import late_feed_lines
 from tradeledger.session import scratch_path
 from tradeledger.sources.tables import ShopTables
 from tradeledger.streaming import feed_streams, order_streams, product_streams
@@ -79,3 +81,30 @@ def test_stream_classify_equals_batch(spark, root):
     assert rows(streamed, ["product_id", "group_id"]) == rows(batch, ["product_id", "group_id"])
     again = product_streams.stream_classify_products(spark, root, work)
     assert again.count() == streamed.count()
+
+
+LATE_COLS = ["line_seq", "entered_at", "lateness"]
+
+
+def test_stream_late_lines_equals_batch_and_reruns_cleanly(spark, root):
+    work = scratch_path(spark, "test-stream-late")
+    want = rows(late_feed_lines(ShopTables(spark, root).note_line_feed), LATE_COLS)
+    assert rows(feed_streams.stream_late_lines(spark, root, work), LATE_COLS) == want
+    assert rows(feed_streams.stream_late_lines(spark, root, work), LATE_COLS) == want
+
+
+def test_late_lines_batch_handles_an_older_line_arriving_later(spark):
+    """Lines 3 and 4 arrive after 5; line 5 turns late only then, so the report is recomputed."""
+    out = scratch_path(spark, "test-late-batches")
+    t0 = dt.datetime(2024, 1, 1, 12, 0, 0)
+    feed = [
+        (1, t0), (2, t0 + dt.timedelta(hours=5)), (5, t0 + dt.timedelta(hours=6)),
+        (3, t0 + dt.timedelta(hours=1)), (4, t0 + dt.timedelta(hours=9)),
+        (6, t0 + dt.timedelta(hours=2)),
+    ]
+    schema = "line_seq long, entered_at timestamp"
+    for batch_id, part in enumerate([feed[:3], feed[3:5], feed[5:]]):
+        feed_streams.late_lines_batch(spark, out, spark.createDataFrame(part, schema), batch_id)
+    want = late_feed_lines(spark.createDataFrame(feed, schema))
+    assert rows(feed_streams.read_late_lines(spark, out), LATE_COLS) == rows(want, LATE_COLS)
+    assert {r.line_seq for r in want.collect()} == {3, 5, 6}

@@ -16,6 +16,9 @@ from tradeledger.sources.tables import ShopTables
 
 FEED_COLUMNS = ("line_seq", "note_id", "product_id", "count", "price", "entered_at")
 
+# How far a line may trail an earlier-arriving line before it counts as late.
+LATE_DELAY = dt.timedelta(hours=1)
+
 
 def dedupe_line_feed(feed: DataFrame) -> DataFrame:
     """One row per ``line_seq``; copies are identical, so any one is kept."""
@@ -39,14 +42,14 @@ def reject_negative_price_job(spark: SparkSession, root: str) -> DataFrame:
     return reject_negative_price(ShopTables(spark, root).note_line_feed)
 
 
-def late_feed_lines(feed: DataFrame, delay: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+def late_feed_lines(feed: DataFrame, delay: dt.timedelta = LATE_DELAY) -> DataFrame:
     """Lines entered more than ``delay`` before a line that arrived earlier.
 
     ``high`` is the latest ``entered_at`` among lines with a lower
     ``line_seq``: a running maximum over the arrival order, computed per
     order bucket and carried across buckets, so no task holds the whole feed.
     """
-    lines = dedupe_line_feed(feed).select("line_seq", "entered_at")
+    lines = feed.select("line_seq", "entered_at").dropDuplicates(["line_seq"])
     bounds = order_bounds(lines, "line_seq")
     with_high = running_agg(
         lines, [], "line_seq", F.col("entered_at"), "high", bounds, how="max"

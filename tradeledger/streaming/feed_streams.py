@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions.money import line_amount, sum_amount, zero_amount
 from tradeledger.operators.base import firm_spend_frame
+from tradeledger.operators.feed import LATE_DELAY, late_feed_lines
 from tradeledger.operators.pricing import price_new_lines
 from tradeledger.session import scratch_path
 from tradeledger.sources.replay import read_replay, replay_files
@@ -210,3 +211,91 @@ def stream_price_lines(spark: SparkSession, root: str, work: str) -> DataFrame:
 
 def stream_price_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_price_lines(spark, root, scratch_path(spark, "stream_price_lines"))
+
+
+# ---------------------------------------------------------------------------
+# late lines as the feed arrives
+
+
+_SEEN_SCHEMA = "line_seq long, entered_at timestamp"
+_LATE_SCHEMA = "line_seq long, entered_at timestamp, lateness long"
+
+
+def _batch_id_of(part_path: str) -> int:
+    return int(part_path.rstrip("/").split("/")[-2][2:])
+
+
+def late_lines_batch(
+    spark: SparkSession, out: str, batch: DataFrame, batch_id: int, delay=LATE_DELAY
+) -> None:
+    """Decide the late lines of one micro-batch of new (deduplicated) lines.
+
+    Each batch stores its lines under ``seen`` and a one-row ``carry`` with the
+    highest ``line_seq`` and latest ``entered_at`` so far (in epoch
+    microseconds, so no local time zone is involved). When every new line
+    comes after all earlier ones, the carried ``entered_at`` is the only thing
+    earlier batches contribute: it enters the batch job as one extra row just
+    below the batch, and the batch's late lines go to ``late``. A batch that
+    brings an older ``line_seq`` can change lines already reported, so the
+    report is recomputed over every stored line and written whole to ``full``.
+    """
+    here = batch_dir(out, batch_id)
+    batch.select("line_seq", "entered_at").write.mode("overwrite").parquet(f"{here}/seen")
+    lines = spark.read.parquet(f"{here}/seen")
+    carries = earlier_batches(spark, out, batch_id, "carry")
+    prev = spark.read.parquet(carries[-1]).first() if carries else None
+    stats = lines.agg(
+        F.min("line_seq").alias("lo"), F.max("line_seq").alias("hi"),
+        F.unix_micros(F.max("entered_at")).alias("high"),
+    ).first()
+    prev_seq = prev.max_seq if prev else None
+    prev_high = prev.high if prev else None
+    in_order = prev_seq is None or stats.lo is None or stats.lo > prev_seq
+    if in_order:
+        if prev_high is not None:
+            below = spark.range(1).select(
+                F.lit(prev_seq).cast("long").alias("line_seq"),
+                F.timestamp_micros(F.lit(prev_high)).alias("entered_at"),
+            )
+            late = late_feed_lines(lines.unionByName(below), delay).filter(
+                F.col("line_seq") > F.lit(prev_seq)
+            )
+        else:
+            late = late_feed_lines(lines, delay)
+        late.write.mode("overwrite").parquet(f"{here}/late")
+    else:
+        seen = read_union(
+            spark, earlier_batches(spark, out, batch_id, "seen") + [f"{here}/seen"],
+            spark.createDataFrame([], _SEEN_SCHEMA),
+        )
+        late_feed_lines(seen, delay).write.mode("overwrite").parquet(f"{here}/full")
+    seqs = [v for v in (stats.hi, prev_seq) if v is not None]
+    highs = [v for v in (stats.high, prev_high) if v is not None]
+    spark.createDataFrame(
+        [(max(seqs) if seqs else None, max(highs) if highs else None)], "max_seq long, high long"
+    ).coalesce(1).write.mode("overwrite").parquet(f"{here}/carry")
+
+
+def read_late_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The report: the latest whole snapshot plus the late lines of later batches."""
+    fulls = all_batches(spark, out, "full")
+    after = _batch_id_of(fulls[-1]) if fulls else -1
+    parts = fulls[-1:] + [p for p in all_batches(spark, out, "late") if _batch_id_of(p) > after]
+    return read_union(spark, parts, spark.createDataFrame([], _LATE_SCHEMA))
+
+
+def stream_late_lines(spark: SparkSession, root: str, work: str, delay=LATE_DELAY) -> DataFrame:
+    """Lines entered more than ``delay`` before an earlier-arriving line, kept up as lines arrive."""
+    out = f"{work}/late_lines"
+    new_lines = _feed_stream(spark, root, work).dropDuplicates(["line_seq"])
+    run_available(
+        new_lines.writeStream.foreachBatch(
+            lambda batch, batch_id: late_lines_batch(spark, out, batch, batch_id, delay)
+        ),
+        f"{work}/checkpoint",
+    )
+    return read_late_lines(spark, out)
+
+
+def stream_late_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_late_lines(spark, root, scratch_path(spark, "stream_late_lines"))
