@@ -93,6 +93,13 @@ def test_stream_late_lines_equals_batch_and_reruns_cleanly(spark, root):
     assert rows(feed_streams.stream_late_lines(spark, root, work), LATE_COLS) == want
 
 
+def test_stream_late_lines_with_redelivered_copies(spark):
+    odd = f"{data_dir()}/odd"
+    work = scratch_path(spark, "test-stream-late-odd")
+    want = rows(late_feed_lines(ShopTables(spark, odd).note_line_feed), LATE_COLS)
+    assert rows(feed_streams.stream_late_lines(spark, odd, work), LATE_COLS) == want
+
+
 def test_late_lines_batch_handles_an_older_line_arriving_later(spark):
     """Lines 3 and 4 arrive after 5; line 5 turns late only then, so the report is recomputed."""
     out = scratch_path(spark, "test-late-batches")
