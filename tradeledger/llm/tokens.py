@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Sequence
 
-import numpy as np
-
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # A space next to other white space, or at the end, is not a safe place to cut.
@@ -74,9 +73,8 @@ class TextEncoder:
         self._pieces = _PieceIds(self._library, " ", self._bare, remembered)
 
     def _library(self, text: str) -> bytes:
-        return np.array(
-            self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4"
-        ).tobytes()
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit bytes; null is empty."""
@@ -89,5 +87,5 @@ class TextEncoder:
 
     def documents(self, texts: Sequence[str | None], end_id: int = 0) -> list[bytes]:
         """Ids of each text followed by ``end_id``."""
-        end = np.array([end_id], dtype="<u4").tobytes()
+        end = struct.pack("<I", end_id)
         return [self.encode(t) + end for t in texts]
