@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.llm.blobs import partitions_for
 from tradeledger.llm.tables import read_corpus
-from tradeledger.llm.tokens import TextEncoder, vocabulary_path
+from tradeledger.llm.tokens import text_encoder, vocabulary_path
 from tradeledger.llm.words import texts_of
 from tradeledger.session import ship_package
 
@@ -64,7 +64,7 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 def _pack(vocabulary: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         docs, ids = [], []
         for batch in batches:
             docs.append(batch.column(0))

@@ -8,6 +8,7 @@ library, which makes long corpora several times faster to encode.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -56,6 +57,12 @@ class _PieceIds(dict):
         return ids
 
 
+@functools.cache
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """This process's encoder: tasks that follow one another share what it remembers."""
+    return TextEncoder(vocabulary)
+
+
 class TextEncoder:
     """Encodes texts as the library does with ``add_special_tokens=False``.
 
