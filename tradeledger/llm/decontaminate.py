@@ -157,8 +157,11 @@ def benchmark_hits(
         .groupBy("id", "key")
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )
-    found = spans.join(named, ["id", "key"], "left").withColumnsRenamed({"id": "hit_id", "key": "hit_key"})
-    return scanned.join(found, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("key") == F.col("hit_key")), "left").select(
+    def with_hits(rows: DataFrame, hits: DataFrame, name: str) -> DataFrame:
+        same = F.col("id").eqNullSafe(F.col(f"{name}_id")) & (F.col("key") == F.col(f"{name}_key"))
+        return rows.join(hits.withColumnsRenamed({"id": f"{name}_id", "key": f"{name}_key"}), same, "left")
+
+    return with_hits(scanned, with_hits(spans, named, "item"), "span").select(
         F.col("id").alias(id_column),
         "n_words",
         F.coalesce("spans", F.array().cast("array<struct<start: long, end: long>>")).alias("spans"),
