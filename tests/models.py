@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 
-ITEM = re.compile(r"^ *\( *([0-9]+) *, *(-?[0-9]+) *\) *$")
+ITEM = re.compile(r" *\( *([0-9]+) *, *(-?[0-9]+) *\) *\Z")
 CENT = Decimal("0.01")
 
 

@@ -217,6 +217,20 @@ def is_ancestor(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def is_ancestor_job(spark: SparkSession, root: str) -> DataFrame:
+    """For every two groups that share a product: does one lie above the other?"""
+    t = ShopTables(spark, root)
+    members = t.product_product_group.select("product_id", "group_id").distinct()
+    pairs = (
+        members.withColumnRenamed("group_id", "child_id")
+        .join(members.withColumnRenamed("group_id", "ancestor_id"), "product_id")
+        .filter("child_id <> ancestor_id")
+        .select("child_id", "ancestor_id")
+        .distinct()
+    )
+    return is_ancestor(pairs, t.product_group).withColumnRenamed("ancestor_id", "parent_id")
+
+
 def group_root(groups: DataFrame) -> DataFrame:
     return roots_and_depths(groups).select("id", "root_id")
 
@@ -429,12 +443,30 @@ def group_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return group_summary(t.product_group, t.product_product_group)
 
 
+def _at_or_above(groups: DataFrame, group_id: int) -> DataFrame:
+    """``id`` of a group and of everything above it; a cycle is walked once.
+
+    The parent table is doubled each round, so a chain takes log2 of its depth.
+    """
+    up = groups.filter("parent_group_id IS NOT NULL").select("id", F.col("parent_group_id").alias("above"))
+    reached, known = groups.sparkSession.createDataFrame([(int(group_id),)], "id bigint"), 1
+    while True:
+        reached = materialise(reached.union(reached.join(up, "id").select("above")).distinct())
+        count = reached.count()
+        if count == known:
+            return reached
+        known = count
+        higher = up.select(F.col("id").alias("above"), F.col("above").alias("higher"))
+        up = materialise(up.join(higher, "above").select("id", F.col("higher").alias("above")))
+
+
 def reparent_groups(groups: DataFrame, new_parent_id: int | None, child_ids: list[int]) -> DataFrame:
     """Move listed groups under ``new_parent_id``, skipping moves that make a cycle.
 
     A listed child is skipped when it is the new parent itself or one of its
     strict ancestors in the tree before the move; skipped children never
-    move, so the list order does not matter. Unknown children change nothing;
+    move, so the list order does not matter. A cycle elsewhere in the tree stays as
+    it is, and moving one of its groups out repairs it. Unknown children change nothing;
     a NULL parent makes the children roots.
     """
     spark = groups.sparkSession
@@ -444,13 +476,7 @@ def reparent_groups(groups: DataFrame, new_parent_id: int | None, child_ids: lis
     if new_parent_id is None:
         blocked = spark.createDataFrame([], "id bigint, blocked boolean")
     else:
-        closure = ancestor_closure(groups)
-        blocked = (
-            closure.filter(F.col("descendant_id") == F.lit(new_parent_id))
-            .select(F.col("ancestor_id").alias("id"), F.lit(True).alias("blocked"))
-            .unionByName(spark.createDataFrame([(int(new_parent_id), True)], "id bigint, blocked boolean"))
-            .distinct()
-        )
+        blocked = _at_or_above(groups, new_parent_id).withColumn("blocked", F.lit(True))
     g = groups.join(listed, "id", "left").join(blocked, "id", "left")
     is_listed = F.coalesce("listed", F.lit(False))
     skipped = is_listed & F.coalesce("blocked", F.lit(False))

@@ -46,6 +46,10 @@ def build_session(
     return spark
 
 
+# Checkpoint folders of local sessions that name none, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -60,8 +64,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="tradeledger-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The setting cannot be changed once the session runs.
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="tradeledger-ckpt-")
+        root = _LOCAL_ROOTS[app]
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
