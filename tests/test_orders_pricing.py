@@ -8,28 +8,30 @@ from models import allocate_model, price_lines_model
 from pyspark.sql import functions as F
 
 from tradeledger.operators import base, orders, pricing
+from tradeledger.operators.base import firm_spend_frame
 from tradeledger.sources.schemas import SCHEMAS
 from tradeledger.sources.tables import ShopTables
 
 DATASETS = ["sf0.001", "odd"]
 
 
-@pytest.fixture(params=["one_bucket", "many_buckets"])
-def buckets(request, monkeypatch):
-    """Run ordered computations whole, or split into many small buckets."""
-    if request.param == "many_buckets":
-        monkeypatch.setattr(base, "ROWS_PER_BUCKET", 50)
-    return request.param
+@pytest.fixture(params=[1, 16])
+def buckets(request, spark):
+    """Run ordered computations in one range, or split into many small ones."""
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    before = {n: spark.conf.get(n) for n in names}
+    spark.conf.set(names[0], str(request.param))
+    spark.conf.set(names[1], "false")
+    yield request.param
+    for name, value in before.items():
+        spark.conf.set(name, value)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("sequential_limit", [0, None])
-def test_allocation_matches_sequential_model(spark, dataset, sequential_limit, buckets):
+def test_allocation_matches_sequential_model(spark, dataset, buckets):
     root = f"{data_dir()}/{dataset}"
     t = ShopTables(spark, root)
-    decisions, items = orders.allocate(
-        t.note_request, t.product, t.firm, t.worker, sequential_limit=sequential_limit
-    )
+    decisions, items = orders.allocate(t.note_request, t.product, t.firm, t.worker)
     got = {r.request_seq: (r.accepted, r.reason) for r in decisions.collect()}
     want, _, stock_after = allocate_model(root)
     assert got == want
@@ -51,23 +53,21 @@ def test_basket_prices_match_sequential_model(spark, dataset, buckets):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("max_rounds,tail_limit", [(1, None), (1, 0), (12, None)])
-def test_line_prices_match_sequential_model(
-    spark, dataset, max_rounds, tail_limit, monkeypatch, buckets
-):
-    """Tail fold after one round, pure Spark rounds (no tail fits), default rounds."""
+def test_line_prices_match_sequential_model(spark, dataset, buckets):
     root = f"{data_dir()}/{dataset}"
     t = ShopTables(spark, root)
-    fold = pricing.fold_loyalty_prices
-    monkeypatch.setattr(
-        pricing, "fold_loyalty_prices",
-        lambda items, history: fold(items, history, max_rounds, tail_limit),
-    )
-    result = pricing.price_new_lines(t.note_line_feed, t.delivery_note, t.product, t.product_in_note)
+    spend = firm_spend_frame(t.delivery_note, t.product_in_note)
+    result = pricing.price_new_lines(t.note_line_feed, t.delivery_note, t.product, spend)
     got = {r.line_seq: (r.price, r.accepted, r.reason) for r in result.collect()}
     assert got == price_lines_model(root)
 
 
+def test_round_limits_fail_the_job(spark):
+    t = ShopTables(spark, f"{data_dir()}/sf0.001")
+    with pytest.raises(orders.AllocationRoundLimit):
+        orders.allocate(t.note_request, t.product, t.firm, t.worker, max_rounds=1)
+
+
 # ---------------------------------------------------------------------------
 # Hand-derived scenario: four firms, six products of stock 100 at 100.00.
 
@@ -141,10 +141,8 @@ def test_all_or_nothing_rules(spark, stock, baskets, accepted):
     )
     firm = spark.createDataFrame([(1,)], "id long")
     worker = spark.createDataFrame([(1,)], "id long")
-    for limit in (0, None):
-        decisions, _ = orders.allocate(requests, product, firm, worker, sequential_limit=limit)
-        got = [r.accepted for r in decisions.orderBy("request_seq").collect()]
-        assert got == accepted
+    decisions, _ = orders.allocate(requests, product, firm, worker)
+    assert [r.accepted for r in decisions.orderBy("request_seq").collect()] == accepted
 
 
 def test_loyalty_price_examples(spark):
@@ -157,15 +155,14 @@ def test_loyalty_price_examples(spark):
     ]
 
 
-def test_sequence_rank_and_running_sums_split_exactly(spark, monkeypatch):
-    monkeypatch.setattr(base, "ROWS_PER_BUCKET", 7)
+def test_sequence_rank_and_running_sums_split_exactly(spark, buckets):
     rows = [(i * 3 + (i % 5), i % 4, (i * 37) % 11 - 5) for i in range(400)]
     df = spark.createDataFrame(rows, "seq long, k long, v long")
-    spec = base.order_bounds(df, "seq")
-    assert len(set(spec.mapping)) > 10
-    ranked = {r.seq: r.rank for r in base.sequence_rank(df, "seq", bounds=spec).collect()}
+    ranged = base.in_order_buckets(df, "seq")
+    assert ranged.select(base.BUCKET).distinct().count() == buckets
+    ranked = {r.seq: r.rank for r in base.sequence_rank(df, "seq").collect()}
     assert ranked == {s: i + 1 for i, s in enumerate(sorted(r[0] for r in rows))}
-    sums = base.running_sums(df, ["k"], "seq", {"before": F.col("v")}, spec).collect()
+    sums = base.running(ranged, ["k"], "seq", {"before": F.col("v")}).collect()
     want = {}
     for k in range(4):
         acc = 0

@@ -1,17 +1,23 @@
 """Stream jobs equal their batch forms; a rerun on the same checkpoint adds nothing."""
 
 import datetime as dt
+import os
+import shutil
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
 from helpers import norm
 from pyspark.sql import functions as F
 
-from tradeledger.operators import classify, orders, pricing
+from tradeledger.operators import classify, pricing
 from tradeledger.operators.base import firm_spend_frame
 from tradeledger.operators.feed import late_feed_lines
+from tradeledger.plans import notes
 from tradeledger.session import scratch_path
+from tradeledger.sources.sinks import CurrentTables
 from tradeledger.sources.tables import ShopTables
 from tradeledger.streaming import feed_streams, order_streams, product_streams
 
@@ -25,15 +31,46 @@ def root():
     return f"{data_dir()}/sf0.001"
 
 
-def test_stream_price_lines_equals_batch_and_reruns_cleanly(spark, root):
+def priced_in_batch(spark, root):
     t = ShopTables(spark, root)
+    spend = firm_spend_frame(t.delivery_note, t.product_in_note)
+    return pricing.price_new_lines(t.note_line_feed, t.delivery_note, t.product, spend)
+
+
+class Landing:
+    """A copy of a data set whose ``table`` arrives in files, one ``deliver`` at a time."""
+
+    def __init__(self, source: str, folder: Path, table: str, pieces: int):
+        for path in Path(source).glob("*.parquet"):
+            if path.stem != table:
+                shutil.copy(path, folder / path.name)
+        rows = pq.read_table(f"{source}/{table}.parquet")
+        step = -(-rows.num_rows // pieces)
+        self.pieces = [rows.slice(i * step, step) for i in range(pieces)]
+        self.folder, self.root = folder / f"{table}.parquet", str(folder)
+        self.folder.mkdir()
+
+    def deliver(self, piece: int, arrival: int) -> None:
+        path = self.folder / f"part-{piece}.parquet"
+        pq.write_table(self.pieces[piece], path)
+        os.utime(path, (1_700_000_000 + arrival, 1_700_000_000 + arrival))
+
+
+def test_stream_price_lines_equals_batch_when_older_lines_arrive_last(spark, root, tmp_path):
+    """The stream stops after two files, restarts, and receives the oldest lines at the end."""
+    landing = Landing(root, tmp_path, "note_line_feed", 4)
     work = scratch_path(spark, "test-stream-price")
-    streamed = feed_streams.stream_price_lines(spark, root, work)
-    batch = pricing.price_new_lines(t.note_line_feed, t.delivery_note, t.product, t.product_in_note)
-    cols = batch.columns
-    assert rows(streamed, cols) == rows(batch, cols)
-    again = feed_streams.stream_price_lines(spark, root, work)
-    assert rows(again, cols) == rows(batch, cols)
+    landing.deliver(1, 0)
+    landing.deliver(3, 1)
+    feed_streams.stream_price_lines(spark, landing.root, work, files_per_trigger=1)
+    landing.deliver(2, 2)
+    landing.deliver(0, 3)
+    streamed = feed_streams.stream_price_lines(spark, landing.root, work, files_per_trigger=1)
+    batch = priced_in_batch(spark, root)
+    want = rows(batch, batch.columns)
+    assert rows(streamed, batch.columns) == want
+    again = feed_streams.stream_price_lines(spark, landing.root, work)
+    assert rows(again, batch.columns) == want
 
 
 def test_stream_firm_spend(spark, root):
@@ -54,22 +91,33 @@ def test_stream_daily_totals_and_validation(spark, root):
     daily = feed_streams.stream_daily_feed_totals(spark, root, scratch_path(spark, "test-daily"))
     assert daily.agg(F.sum("lines")).first()[0] == feed.count()
     bad = feed_streams.stream_validate_line_feed(spark, root, scratch_path(spark, "test-valid"))
-    batch = pricing.price_new_lines(t.note_line_feed, t.delivery_note, t.product, t.product_in_note)
+    batch = priced_in_batch(spark, root)
     want = batch.filter(F.col("reason").isin("unknown_note", "unknown_product", "null_count", "negative_price"))
     assert rows(bad, ["line_seq", "reason"]) == rows(want, ["line_seq", "reason"])
 
 
-def test_stream_create_delivery_notes_equals_batch(spark, root):
-    t = ShopTables(spark, root)
-    streamed = order_streams.stream_create_delivery_notes(spark, root, scratch_path(spark, "test-notes"))
-    batch = orders.create_delivery_notes_job(spark, root)
+def test_stream_create_delivery_notes_equals_batch(spark, root, tmp_path):
+    """Requests arriving in two files, with a restart between, continue stock and note ids."""
+    landing = Landing(root, tmp_path, "note_request", 2)
+    work = scratch_path(spark, "test-notes")
+    landing.deliver(0, 0)
+    order_streams.stream_create_delivery_notes(spark, landing.root, work)
+    landing.deliver(1, 1)
+    streamed = order_streams.stream_create_delivery_notes(spark, landing.root, work)
+    out = scratch_path(spark, "test-notes-batch")
+    batch = notes.create_delivery_notes_job(spark, root, out_root=out)
     assert rows(streamed, batch.columns) == rows(batch, batch.columns)
-    assert t.note_request.count() == streamed.count()
+    a, b = CurrentTables(spark, root, f"{work}/tables"), CurrentTables(spark, root, out)
+    for table in ("product", "delivery_note", "product_in_note"):
+        columns = b.read(table).columns
+        assert rows(a.read(table), columns) == rows(b.read(table), columns)
+    notes.create_delivery_notes_job(spark, root, out_root=out)
+    assert b.delivery_note.count() == a.delivery_note.count()
 
 
 def test_stream_starter_notes_equals_batch(spark, root):
     streamed = order_streams.stream_starter_notes(spark, root, scratch_path(spark, "test-starter"))
-    batch = orders.starter_notes_job(spark, root)
+    batch = notes.starter_notes_job(spark, root)
     assert rows(streamed, batch.columns) == rows(batch, batch.columns)
 
 

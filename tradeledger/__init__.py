@@ -8,7 +8,7 @@ DataFrame, Spark SQL and Structured Streaming jobs.
 
 Layout:
 
-* ``sources``   -- table schemas, typed readers, stream replay and sinks.
+* ``sources``   -- table schemas, typed readers, streams and sinks.
 * ``functions`` -- column expressions shared by the jobs (money, calendar,
   basket parsing, LIKE patterns).
 * ``operators`` -- the jobs themselves, each a function from DataFrames to a

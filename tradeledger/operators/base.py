@@ -3,27 +3,22 @@
 Note-level totals and firm spend are computed once per job from the line
 table, pre-aggregated by note before any join with a dimension.
 
-Two helpers give exact ordered computations without a window over a whole
-table or a whole hot key: the order column is cut into buckets of similar
-row counts (from a histogram, about one per ``ROWS_PER_BUCKET`` rows), each
-bucket is handled by its own task, and the per-bucket totals (at most
-``MAX_BUCKETS`` rows) are combined with a small window.
+Exact ordered computations never run a window over a whole table or a whole
+hot key: :func:`in_order_buckets` stores the rows in ranges of the order column,
+one per shuffle partition, each range is its own task's work, and the totals of
+the ranges are carried forward with a window over one row per range.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeledger.functions.money import zero_amount, line_amount, sum_amount
+from tradeledger.session import materialise
 
-# Ordered computations split their input into about one bucket per
-# ROWS_PER_BUCKET rows (at most MAX_BUCKETS); a bucket is one task's work, so
-# no task holds more than about ROWS_PER_BUCKET rows of one key, however hot.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
+# Column naming the order range that a row lies in.
+BUCKET = "_bucket"
 
 
 def line_totals_by_note(lines: DataFrame) -> DataFrame:
@@ -86,204 +81,69 @@ def zero_if_null(c: str | Column) -> Column:
 # Ordered computations without a global window.
 
 
-@dataclass(frozen=True)
-class OrderBuckets:
-    """A split of an integer order column into ranges of similar row counts.
-
-    Values are first cut into ``len(mapping)`` equal-width fine ranges from
-    ``low``; ``mapping`` sends each fine range to its bucket, chosen from a
-    histogram so that buckets hold similar numbers of rows.
-    """
-
-    low: int
-    width: int
-    mapping: tuple[int, ...]
-
+def in_order_buckets(df: DataFrame, order_col: str) -> DataFrame:
+    """``df`` stored in consecutive ranges of ``order_col``, numbered in ``_bucket``.
 
-def order_bounds(
-    df: DataFrame, order_col: str, buckets: int | None = None
-) -> OrderBuckets:
-    """Buckets for ``order_col`` from its range and a fine histogram.
-
-    ``buckets`` defaults to one per ``ROWS_PER_BUCKET`` rows. At most two
-    small aggregates (range and count, then counts per fine range); the
-    buckets only balance work, exactness never depends on them.
+    Spark samples the column and cuts it into ranges of similar row counts, as
+    many as the shuffle has partitions. Storing the rows fixes the numbers, so
+    that a lost executor cannot change them.
     """
-    row = df.agg(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(order_col).alias("n")
-    ).first()
-    if row is None or row["lo"] is None:
-        return OrderBuckets(0, 1, (0,))
-    if buckets is None:
-        buckets = min(MAX_BUCKETS, max(1, -(-row["n"] // ROWS_PER_BUCKET)))
-    low, high = int(row["lo"]), int(row["hi"])
-    if buckets <= 1:
-        return OrderBuckets(low, 1, (0,))
-    resolution = max(4096, 16 * buckets)
-    width = max(1, -(-(high - low + 1) // resolution))
-    fine = F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)).cast("int")
-    counts = dict(
-        (r["f"], r["n"])
-        for r in df.filter(F.col(order_col).isNotNull())
-        .groupBy(fine.alias("f"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
-    total = max(sum(counts.values()), 1)
-    mapping, seen = [], 0
-    for f in range(resolution):
-        mapping.append(min(buckets - 1, seen * buckets // total))
-        seen += counts.get(f, 0)
-    return OrderBuckets(low, width, tuple(mapping))
-
-
-def bucket_of(order: Column, spec: OrderBuckets) -> Column:
-    """Bucket index of ``order``: one division and one array lookup."""
-    if len(spec.mapping) == 1:
-        return F.lit(0)
-    last = len(spec.mapping) - 1
-    fine = F.least(
-        F.greatest(F.floor((order - F.lit(spec.low)) / F.lit(spec.width)).cast("int"), F.lit(0)),
-        F.lit(last),
-    )
-    # One parsed expression, not one driver call per element.
-    table = F.expr(f"array({','.join(str(m) for m in spec.mapping)})")
-    return F.coalesce(F.element_at(table, fine + 1), F.lit(0))
+    return materialise(df.repartitionByRange(order_col).withColumn(BUCKET, F.spark_partition_id()))
 
 
-def sequence_rank(
-    df: DataFrame, order_col: str, rank_col: str = "rank", bounds: OrderBuckets | None = None
-) -> DataFrame:
+def sequence_rank(df: DataFrame, order_col: str, rank_col: str = "rank") -> DataFrame:
     """Add the exact 1-based position of each row by a unique ``order_col``.
 
     Rows are numbered inside order buckets and offset by the row counts of
     earlier buckets, so no task ever sees more than one bucket.
     """
-    if bounds is None:
-        bounds = order_bounds(df, order_col)
-    b = df.withColumn("_bucket", bucket_of(F.col(order_col), bounds))
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+    b = in_order_buckets(df, order_col)
+    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = b.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n")).select(
+        BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    # The offsets frame has one row per bucket, at most MAX_BUCKETS rows.
+    local = F.row_number().over(Window.partitionBy(BUCKET).orderBy(order_col))
+    # One row per shuffle partition, so the broadcast stays small.
     return (
-        b.join(F.broadcast(offsets), "_bucket")
+        b.join(F.broadcast(offsets), BUCKET)
         .withColumn(rank_col, (F.col("_offset") + local).cast("long"))
-        .drop("_bucket", "_offset")
+        .drop(BUCKET, "_offset")
     )
 
 
-def running_agg(
-    df: DataFrame,
-    keys: list[str],
-    order_col: str,
-    value: Column,
-    out_col: str,
-    bounds: OrderBuckets,
-    how: str = "sum",
-    inclusive: bool = False,
+def running(
+    df: DataFrame, keys: list[str], order_col: str, values: dict[str, Column], how: str = "sum"
 ) -> DataFrame:
-    """Add the sum (or max) of ``value`` over earlier rows of the same key in order.
+    """Add the sum (or max) of each value over earlier rows of the same key in order.
 
-    ``inclusive`` adds the row itself. The window runs per key and order
-    bucket; bucket totals are carried forward with a window over the buckets
-    of one key (at most MAX_BUCKETS rows), so a hot key, or an empty key
-    list, is spread over many tasks. Sums over no rows are 0, maxima NULL.
+    ``df`` comes from :func:`in_order_buckets` by ``order_col``; ``values`` maps
+    each new column to what it sums. The window runs per key and bucket, and
+    bucket totals are carried forward with a window over the buckets of one key,
+    so a hot key, or an empty key list, is spread over many tasks. Sums over no
+    rows are 0, maxima NULL.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    frame_end = Window.currentRow if inclusive else -1
-    if len(bounds.mapping) == 1:
-        # One bucket: the input is small enough for one window per key.
-        w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
-        result = agg(value).over(w)
-        if how == "sum":
-            result = F.coalesce(result, F.lit(0).cast(df.select(value.alias("_v")).schema[0].dataType))
-        return df.withColumn(out_col, result)
-    v = "_rs_value"
-    b = df.withColumn(v, value).withColumn("_rs_bucket", bucket_of(F.col(order_col), bounds))
-    frame_end = Window.currentRow if inclusive else -1
-    within = agg(v).over(
-        Window.partitionBy(*keys, "_rs_bucket")
-        .orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, frame_end)
+    value, total, carry = ({n: f"_{part}_{n}" for n in values} for part in ("value", "total", "carry"))
+    b = df.select("*", *[v.alias(value[n]) for n, v in values.items()])
+    in_bucket = (
+        Window.partitionBy(*keys, BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     )
-    totals = b.groupBy(*keys, "_rs_bucket").agg(agg(v).alias("_rs_total"))
-    carried = totals.select(
-        *keys,
-        "_rs_bucket",
-        agg("_rs_total")
-        .over(
-            Window.partitionBy(*keys)
-            .orderBy("_rs_bucket")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        .alias("_rs_carry"),
+    earlier_buckets = (
+        Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = (
+        b.groupBy(*keys, BUCKET)
+        .agg(*[agg(value[n]).alias(total[n]) for n in values])
+        .select(*keys, BUCKET, *[agg(total[n]).over(earlier_buckets).alias(carry[n]) for n in values])
     )
-    joined = b.join(carried, [*keys, "_rs_bucket"])
-    if how == "sum":
-        zero = F.lit(0).cast(b.schema[v].dataType)
-        result = F.coalesce(F.col("_rs_carry"), zero) + F.coalesce(within, zero)
-    else:
-        result = F.greatest(F.col("_rs_carry"), within)
-    return joined.withColumn(out_col, result).drop(v, "_rs_bucket", "_rs_carry")
-
 
-def running_sums(
-    df: DataFrame,
-    keys: list[str],
-    order_col: str,
-    values: dict[str, Column],
-    bounds: OrderBuckets,
-    inclusive: bool = False,
-) -> DataFrame:
-    """Several running sums over the same key and order in one pass.
+    def combined(n: str) -> Column:
+        before, within = F.col(carry[n]), agg(value[n]).over(in_bucket)
+        if how == "max":
+            return F.greatest(before, within)
+        zero = F.lit(0).cast(b.schema[value[n]].dataType)
+        return F.coalesce(before, zero) + F.coalesce(within, zero)
 
-    ``values`` maps each output column to the value it sums; the semantics
-    are those of :func:`running_agg` with ``how="sum"``.
-    """
-    names = list(values)
-    if len(bounds.mapping) == 1:
-        # One bucket: the input is small enough for one window per key.
-        end = Window.currentRow if inclusive else -1
-        w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, end)
-        out = df
-        for n in names:
-            dtype = df.select(values[n].alias("_v")).schema[0].dataType
-            out = out.withColumn(n, F.coalesce(F.sum(values[n]).over(w), F.lit(0).cast(dtype)))
-        return out
-    tmp = {n: f"_rs_v_{i}" for i, n in enumerate(names)}
-    b = df.withColumn("_rs_bucket", bucket_of(F.col(order_col), bounds))
-    for n in names:
-        b = b.withColumn(tmp[n], values[n])
-    frame_end = Window.currentRow if inclusive else -1
-    w_in = (
-        Window.partitionBy(*keys, "_rs_bucket")
-        .orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    totals = b.groupBy(*keys, "_rs_bucket").agg(
-        *[F.sum(tmp[n]).alias(f"{tmp[n]}_t") for n in names]
-    )
-    w_carry = (
-        Window.partitionBy(*keys).orderBy("_rs_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return b.join(carried, [*keys, BUCKET]).select(
+        *df.columns, *[combined(n).alias(n) for n in values]
     )
-    carried = totals.select(
-        *keys, "_rs_bucket", *[F.sum(f"{tmp[n]}_t").over(w_carry).alias(f"{tmp[n]}_c") for n in names]
-    )
-    joined = b.join(carried, [*keys, "_rs_bucket"])
-    for n in names:
-        zero = F.lit(0).cast(b.schema[tmp[n]].dataType)
-        joined = joined.withColumn(
-            n,
-            F.coalesce(F.col(f"{tmp[n]}_c"), zero) + F.coalesce(F.sum(tmp[n]).over(w_in), zero),
-        )
-    drop = ["_rs_bucket"] + [tmp[n] for n in names] + [f"{tmp[n]}_c" for n in names]
-    return joined.drop(*drop)

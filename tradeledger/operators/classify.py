@@ -101,22 +101,10 @@ def classify_new_products_job(spark: SparkSession, root: str) -> DataFrame:
     return classify_products(t.product, t.product_group)
 
 
-def merge_memberships(membership: DataFrame, matches: DataFrame) -> DataFrame:
-    """The membership table plus each matched pair not already present.
-
-    Existing rows stay as they are, repeats included; merging again adds
-    nothing.
-    """
-    existing = membership.select("product_id", "group_id")
-    new = matches.select("product_id", "group_id").distinct().join(
-        existing.distinct(), ["product_id", "group_id"], "left_anti"
-    )
-    return existing.unionByName(new)
-
-
-def merge_memberships_job(spark: SparkSession, root: str) -> DataFrame:
-    t = ShopTables(spark, root)
-    return merge_memberships(t.product_product_group, classify_products(t.product, t.product_group))
+def new_memberships(membership: DataFrame, matches: DataFrame) -> DataFrame:
+    """Matched pairs that the membership table does not hold yet, each once."""
+    pairs = matches.select("product_id", "group_id").distinct()
+    return pairs.join(membership, ["product_id", "group_id"], "left_anti")
 
 
 def unclassified_products(products: DataFrame, membership: DataFrame, groups: DataFrame) -> DataFrame:

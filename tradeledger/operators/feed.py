@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeledger.operators.base import order_bounds, running_agg
+from tradeledger.operators.base import in_order_buckets, running
 from tradeledger.sources.tables import ShopTables
 
 FEED_COLUMNS = ("line_seq", "note_id", "product_id", "count", "price", "entered_at")
@@ -49,11 +49,10 @@ def late_feed_lines(feed: DataFrame, delay: dt.timedelta = LATE_DELAY) -> DataFr
     ``line_seq``: a running maximum over the arrival order, computed per
     order bucket and carried across buckets, so no task holds the whole feed.
     """
-    lines = feed.select("line_seq", "entered_at").dropDuplicates(["line_seq"])
-    bounds = order_bounds(lines, "line_seq")
-    with_high = running_agg(
-        lines, [], "line_seq", F.col("entered_at"), "high", bounds, how="max"
+    lines = in_order_buckets(
+        feed.select("line_seq", "entered_at").dropDuplicates(["line_seq"]), "line_seq"
     )
+    with_high = running(lines, [], "line_seq", {"high": F.col("entered_at")}, how="max")
     delay_us = int(delay.total_seconds() * 1_000_000)
     gap_us = F.unix_micros("high") - F.unix_micros("entered_at")
     return with_high.filter(gap_us > F.lit(delay_us)).select(

@@ -492,15 +492,6 @@ def reparent_groups(groups: DataFrame, new_parent_id: int | None, child_ids: lis
     )
 
 
-def reparent_groups_job(
-    spark: SparkSession, root: str, new_parent_id: int | None = 1, child_ids: list[int] | None = None
-) -> DataFrame:
-    groups = ShopTables(spark, root).product_group
-    if child_ids is None:
-        child_ids = [2, 3, 4, 5]
-    return reparent_groups(groups, new_parent_id, child_ids).drop("description")
-
-
 # ---------------------------------------------------------------------------
 # Staff
 

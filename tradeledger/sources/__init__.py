@@ -1,4 +1,4 @@
-"""Schemas, typed table readers, stream replay and table publishing."""
+"""Schemas, typed table readers, table streams and table publishing."""
 
 from tradeledger.sources.schemas import SCHEMAS, STORED_TABLES
 from tradeledger.sources.tables import ShopTables, read_table, table_path

@@ -2,10 +2,11 @@
 
 Parquet has no transactions. A change that touches several tables (a batch of
 new notes adds notes and lines and lowers stock) is written into a fresh
-version folder, one ``<table>.parquet`` per changed table, and a ``_PUBLISHED``
-marker is written last. Readers resolve each table to the newest published
-version holding it, falling back to the base data set, so they see either
-all of a change or none of it. Nothing is ever overwritten in place.
+version folder: ``<table>.parquet`` where a table is written anew,
+``<table>.added.parquet`` where rows are only added. A ``_PUBLISHED`` marker is
+written last. Readers take the newest published version of each table, or the
+base data set, and the rows added since, so they see either all of a change or
+none of it. Nothing is ever overwritten in place.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.sources.tables import read_table, table_path
+from tradeledger.sources.schemas import SCHEMAS
+from tradeledger.sources.tables import ShopTables, table_path
 
 MARKER = "_PUBLISHED"
 
@@ -31,10 +33,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish_version(spark: SparkSession, frames: dict[str, DataFrame], out_root: str) -> str:
-    """Write ``frames`` as one new version under ``out_root``; return its folder."""
+def publish_version(
+    spark: SparkSession, frames: dict[str, DataFrame], out_root: str,
+    added: dict[str, DataFrame] | None = None,
+) -> str:
+    """Write whole tables and ``added`` rows as one new version under ``out_root``; return its folder."""
     version = f"{out_root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    for name, df in frames.items():
+    additions = {f"{name}.added": df for name, df in (added or {}).items()}
+    for name, df in (frames | additions).items():
         df.write.mode("errorifexists").parquet(table_path(version, name))
     spark.createDataFrame([(version,)], "version string").write.text(f"{version}/{MARKER}")
     return version
@@ -54,9 +60,29 @@ def published_versions(spark: SparkSession, out_root: str) -> list[str]:
     return sorted(found)
 
 
-def read_current(spark: SparkSession, base_root: str, out_root: str, name: str) -> DataFrame:
-    """Table ``name`` as of the newest published version holding it, else the base."""
-    for version in reversed(published_versions(spark, out_root)):
-        if path_exists(spark, table_path(version, name)):
-            return read_table(spark, version, name)
-    return read_table(spark, base_root, name)
+def read_added(spark: SparkSession, out_root: str, name: str, schema) -> DataFrame:
+    """All rows that published versions added to ``name``; none if there are no versions."""
+    paths = [table_path(v, f"{name}.added") for v in published_versions(spark, out_root)]
+    paths = [p for p in paths if path_exists(spark, p)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+class CurrentTables(ShopTables):
+    """The tables under ``root`` with every change published under ``out_root``."""
+
+    def __init__(self, spark: SparkSession, root: str, out_root: str):
+        super().__init__(spark, root)
+        self.out_root = out_root
+
+    def read(self, name: str) -> DataFrame:
+        paths = []
+        for version in reversed(published_versions(self.spark, self.out_root)):
+            added, whole = table_path(version, f"{name}.added"), table_path(version, name)
+            if path_exists(self.spark, added):
+                paths.append(added)
+            if path_exists(self.spark, whole):
+                paths.append(whole)
+                break
+        else:
+            paths.append(table_path(self.root, name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)

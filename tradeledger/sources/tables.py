@@ -22,6 +22,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stream_table(
+    spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream one table: its files as they arrive, oldest first.
+
+    The table is a folder that files are added to, or a single file.
+    ``files_per_trigger`` bounds a micro-batch; by default it takes all there is.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(root, name))
+    # A file stream watches folders, so a lone file is picked out by its name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
 class ShopTables:
     """Lazy access to the tables under one root: ``ShopTables(spark, root).firm``.
 
@@ -35,7 +54,7 @@ class ShopTables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return self.read(name)
         raise AttributeError(name)
 
     def read(self, name: str) -> DataFrame:

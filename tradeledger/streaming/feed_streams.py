@@ -3,9 +3,9 @@
 Redelivered rows share a ``line_seq`` and count once: the streams drop
 duplicates by ``line_seq`` with state kept in the checkpoint (no watermark, so
 nothing is ever dropped as late). Aggregates run as stateful streaming
-aggregations whose complete result is rewritten each micro-batch; pricing,
-which depends on each firm's running spend, runs per micro-batch with the
-batch job and carries spend through the lines it has already accepted.
+aggregations; each micro-batch writes its complete result to a folder of its
+own. Pricing depends on each firm's running spend, which every micro-batch hands
+on to the next.
 """
 
 from __future__ import annotations
@@ -17,10 +17,9 @@ from tradeledger.functions.money import line_amount, sum_amount, zero_amount
 from tradeledger.operators.base import firm_spend_frame
 from tradeledger.operators.feed import LATE_DELAY, late_feed_lines
 from tradeledger.operators.pricing import price_new_lines
-from tradeledger.session import scratch_path
-from tradeledger.sources.replay import read_replay, replay_files
+from tradeledger.session import materialise, scratch_path
 from tradeledger.sources.schemas import AMOUNT
-from tradeledger.sources.tables import ShopTables
+from tradeledger.sources.tables import ShopTables, stream_table
 from tradeledger.streaming.common import (
     all_batches,
     batch_dir,
@@ -29,21 +28,21 @@ from tradeledger.streaming.common import (
     run_available,
 )
 
-REPLAY_PIECES = 4
 
+def _new_lines(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a stream, each ``line_seq`` once."""
+    return stream_table(spark, root, "note_line_feed", files_per_trigger).dropDuplicates(["line_seq"])
 
-def _feed_stream(spark: SparkSession, root: str, work: str, pieces: int = REPLAY_PIECES) -> DataFrame:
-    """The feed of ``root`` replayed in ``line_seq`` order as a file stream."""
-    src = f"{work}/source"
-    per_trigger = replay_files(ShopTables(spark, root).note_line_feed, "line_seq", src, pieces)
-    return read_replay(spark, "note_line_feed", src, per_trigger)
 
+def _run_complete(spark: SparkSession, aggregate: DataFrame, work: str) -> DataFrame:
+    """Run a streaming aggregation over what is there; return its latest complete result."""
+    out = f"{work}/results"
 
-def _complete_sink(out_path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{batch_dir(out, batch_id)}/result")
 
-    return write
+    run_available(aggregate.writeStream.outputMode("complete").foreachBatch(write), f"{work}/checkpoint")
+    return spark.read.parquet(all_batches(spark, out, "result")[-1])
 
 
 # ---------------------------------------------------------------------------
@@ -57,8 +56,7 @@ def validate_line_stream(feed: DataFrame, notes: DataFrame, product: DataFrame)
         ["product_id"]
     )
     checked = (
-        feed.dropDuplicates(["line_seq"])
-        .join(n, "note_id", "left")
+        feed.join(n, "note_id", "left")
         .join(p, "product_id", "left")
         .withColumn(
             "reason",
@@ -73,7 +71,7 @@ def validate_line_stream(feed: DataFrame, notes: DataFrame, product: DataFrame)
 
 def stream_validate_line_feed(spark: SparkSession, root: str, work: str) -> DataFrame:
     t = ShopTables(spark, root)
-    bad = validate_line_stream(_feed_stream(spark, root, work), t.delivery_note, t.product)
+    bad = validate_line_stream(_new_lines(spark, root), t.delivery_note, t.product)
     out = f"{work}/quarantine"
     run_available(bad.writeStream.format("parquet").option("path", out), f"{work}/checkpoint")
     return spark.read.parquet(out)
@@ -92,21 +90,15 @@ def stream_firm_spend(spark: SparkSession, root: str, work: str) -> DataFrame:
     t = ShopTables(spark, root)
     notes = t.delivery_note.select(F.col("id").alias("note_id"), "firm_id").dropDuplicates(["note_id"])
     counted = (
-        _feed_stream(spark, root, work)
-        .dropDuplicates(["line_seq"])
+        _new_lines(spark, root)
         .filter(F.col("count").isNotNull() & (F.col("price") >= 0))
         .join(notes, "note_id")
         .groupBy("firm_id")
         .agg(F.sum(line_amount()).alias("spend"))
     )
-    out = f"{work}/stream_spend"
-    run_available(
-        counted.writeStream.outputMode("complete").foreachBatch(_complete_sink(out)),
-        f"{work}/checkpoint",
-    )
     history = firm_spend_frame(t.delivery_note, t.product_in_note)
     return (
-        history.unionByName(spark.read.parquet(out))
+        history.unionByName(_run_complete(spark, counted, work))
         .groupBy("firm_id")
         .agg(F.sum("spend").cast(AMOUNT).alias("spend"))
     )
@@ -121,8 +113,7 @@ def stream_product_sales(spark: SparkSession, root: str, work: str) -> DataFrame
     t = ShopTables(spark, root)
     products = t.product.select(F.col("id").alias("product_id")).dropDuplicates()
     sales = (
-        _feed_stream(spark, root, work)
-        .dropDuplicates(["line_seq"])
+        _new_lines(spark, root)
         .filter(F.col("count").isNotNull() & (F.col("price") >= 0))
         .join(products, "product_id")
         .groupBy("product_id")
@@ -132,12 +123,7 @@ def stream_product_sales(spark: SparkSession, root: str, work: str) -> DataFrame
             sum_amount().alias("revenue"),
         )
     )
-    out = f"{work}/product_sales"
-    run_available(
-        sales.writeStream.outputMode("complete").foreachBatch(_complete_sink(out)),
-        f"{work}/checkpoint",
-    )
-    return spark.read.parquet(out)
+    return _run_complete(spark, sales, work)
 
 
 def stream_product_sales_job(spark: SparkSession, root: str) -> DataFrame:
@@ -148,9 +134,8 @@ def stream_daily_feed_totals(spark: SparkSession, root: str, work: str) -> DataF
     """Per UTC day of entry: lines, units, priced lines and their amount."""
     priced = F.col("count").isNotNull() & F.col("price").isNotNull()
     daily = (
-        _feed_stream(spark, root, work)
-        .dropDuplicates(["line_seq"])
-        .groupBy(F.to_date("entered_at").alias("day"))
+        _new_lines(spark, root)
+        .groupBy(F.to_date(F.to_utc_timestamp("entered_at", F.current_timezone())).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("count").cast("long").alias("units"),
@@ -158,12 +143,7 @@ def stream_daily_feed_totals(spark: SparkSession, root: str, work: str) -> DataF
             F.sum(F.when(priced, line_amount())).alias("priced_amount"),
         )
     )
-    out = f"{work}/daily"
-    run_available(
-        daily.writeStream.outputMode("complete").foreachBatch(_complete_sink(out)),
-        f"{work}/checkpoint",
-    )
-    return spark.read.parquet(out).select(
+    return _run_complete(spark, daily, work).select(
         "day", "lines", "units", "priced_lines",
         F.coalesce(F.col("priced_amount").cast(AMOUNT), zero_amount()).alias("priced_amount"),
     )
@@ -177,36 +157,69 @@ def stream_daily_feed_totals_job(spark: SparkSession, root: str) -> DataFrame:
 # pricing as lines arrive
 
 
-_PRICED_SCHEMA = (
-    "line_seq long, note_id long, product_id long, count int, price decimal(10,2), "
-    "accepted boolean, reason string"
-)
-
-
-def stream_price_lines(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Price and check lines per micro-batch, spend carried by accepted lines.
+def price_lines_batch(t: ShopTables, out: str, batch: DataFrame, batch_id: int) -> None:
+    """Price one micro-batch of new (deduplicated) lines on the spend left by earlier ones.
 
-    Each micro-batch writes its own folder, so a replayed batch rewrites it;
-    earlier batches' accepted lines join the history the next batch prices
-    against, and their ``line_seq`` values are never priced again.
+    Each batch stores its lines under ``seen``, prices under ``priced`` and, under
+    ``spend``, every firm's history spend, spend so far and highest ``line_seq``.
+    A line below its firm's highest changes the spend that later lines were priced
+    on, so all of that firm's lines are priced again from its history; the newest
+    price of a line counts.
     """
-    t = ShopTables(spark, root)
-    out = f"{work}/priced"
-    empty = spark.createDataFrame([], _PRICED_SCHEMA)
-
-    def price_batch(batch: DataFrame, batch_id: int) -> None:
-        before = read_union(spark, earlier_batches(spark, out, batch_id, "lines"), empty)
-        fresh = batch.join(before.select("line_seq"), "line_seq", "left_anti")
-        accepted_before = before.filter("accepted").select("count", "price", "product_id", "note_id")
-        history = t.product_in_note.unionByName(accepted_before)
-        priced = price_new_lines(fresh, t.delivery_note, t.product, history)
-        priced.write.mode("overwrite").parquet(f"{batch_dir(out, batch_id)}/lines")
-
+    spark, here = t.spark, batch_dir(out, batch_id)
+    firms = t.delivery_note.select(F.col("id").alias("note_id"), "firm_id")
+    batch.join(firms, "note_id", "left").write.mode("overwrite").parquet(f"{here}/seen")
+    lines = spark.read.parquet(f"{here}/seen")
+    before = earlier_batches(spark, out, batch_id, "spend")
+    if before:
+        spend = spark.read.parquet(before[-1])
+    else:
+        spend = firm_spend_frame(t.delivery_note, t.product_in_note).select(
+            "firm_id", F.col("spend").alias("history"), "spend", F.lit(None).cast("long").alias("last_seq")
+        )
+    first = lines.groupBy("firm_id").agg(F.min("line_seq").alias("first_seq"))
+    outdated = materialise(
+        spend.join(first, "firm_id").filter("first_seq < last_seq").select("firm_id", F.lit(True).alias("again"))
+    )
+    if not outdated.isEmpty():
+        earlier = spark.read.parquet(*earlier_batches(spark, out, batch_id, "seen"))
+        lines = lines.unionByName(earlier.join(outdated, "firm_id", "left_semi"))
+        spend = spend.join(outdated, "firm_id", "left").withColumn(
+            "spend", F.when(F.col("again"), F.col("history")).otherwise(F.col("spend"))
+        ).drop("again")
+    price_new_lines(lines, t.delivery_note, t.product, spend).write.mode("overwrite").parquet(f"{here}/priced")
+    added = (
+        spark.read.parquet(f"{here}/priced").filter("accepted").join(firms, "note_id").groupBy("firm_id")
+        .agg(F.sum(line_amount()).alias("added"), F.max("line_seq").alias("seq"))
+    )
+    spend.join(added, "firm_id", "full").select(
+        "firm_id",
+        F.coalesce("history", zero_amount()).cast(AMOUNT).alias("history"),
+        (F.coalesce("spend", zero_amount()) + F.coalesce("added", zero_amount())).cast(AMOUNT).alias("spend"),
+        F.greatest("last_seq", "seq").alias("last_seq"),
+    ).write.mode("overwrite").parquet(f"{here}/spend")
+
+
+def read_priced_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Every line with its newest price: accepted ones are sales, the rest is in quarantine."""
+    lines = spark.read.option("basePath", out).parquet(*all_batches(spark, out, "priced"))
+    columns = [c for c in lines.columns if c != "b"]
+    newest = lines.groupBy("line_seq").agg(F.max_by(F.struct(*columns), "b").alias("line"))
+    return newest.select("line.*")
+
+
+def stream_price_lines(
+    spark: SparkSession, root: str, work: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Lines checked and priced as they arrive, in any order, as the batch job prices them."""
+    t, out = ShopTables(spark, root), f"{work}/lines"
     run_available(
-        _feed_stream(spark, root, work).writeStream.foreachBatch(price_batch),
+        _new_lines(spark, root, files_per_trigger).writeStream.foreachBatch(
+            lambda batch, batch_id: price_lines_batch(t, out, batch, batch_id)
+        ),
         f"{work}/checkpoint",
     )
-    return read_union(spark, all_batches(spark, out, "lines"), empty)
+    return read_priced_lines(spark, out)
 
 
 def stream_price_lines_job(spark: SparkSession, root: str) -> DataFrame:
@@ -287,9 +300,8 @@ def read_late_lines(spark: SparkSession, out: str) -> DataFrame:
 def stream_late_lines(spark: SparkSession, root: str, work: str, delay=LATE_DELAY) -> DataFrame:
     """Lines entered more than ``delay`` before an earlier-arriving line, kept up as lines arrive."""
     out = f"{work}/late_lines"
-    new_lines = _feed_stream(spark, root, work).dropDuplicates(["line_seq"])
     run_available(
-        new_lines.writeStream.foreachBatch(
+        _new_lines(spark, root).writeStream.foreachBatch(
             lambda batch, batch_id: late_lines_batch(spark, out, batch, batch_id, delay)
         ),
         f"{work}/checkpoint",

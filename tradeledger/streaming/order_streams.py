@@ -1,107 +1,55 @@
 """Stream jobs that create delivery notes as firms or order requests arrive.
 
 Stock is shared by every request, so it cannot live in per-key state: each
-micro-batch reads the stock, notes and lines left by the batches before it
-(from their output folders), decides its own requests with the batch job, and
-writes its outcome, new notes, new lines and the updated stock into its own
-folder. Note ids continue from the largest id of the base note table, one per
-request handled so far, accepted or not. A replayed batch rewrites only its
-own folder, so it writes nothing twice.
+micro-batch continues from the stock, notes and lines that earlier ones
+published and publishes its own changes together. Requests already handled are
+skipped, so a replayed micro-batch adds nothing.
+
+A micro-batch is decided in ``request_seq`` order. Notes once issued stand: a
+request that arrives after later ones takes what stock they left.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tradeledger.operators.orders import create_delivery_notes, starter_notes
+from tradeledger.plans.notes import OUTCOME, post_requests, post_starter_notes, starter_outcomes
 from tradeledger.session import scratch_path
-from tradeledger.sources.replay import read_replay, replay_files
-from tradeledger.sources.schemas import SCHEMAS
-from tradeledger.sources.tables import ShopTables
-from tradeledger.streaming.common import (
-    all_batches,
-    batch_dir,
-    earlier_batches,
-    read_union,
-    run_available,
-)
-
-REPLAY_PIECES = 4
-
-_NOTE_LINE_SCHEMA = "count int, price decimal(10,2), product_id long, note_id long"
-
-
-def _empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
+from tradeledger.sources.sinks import read_added
+from tradeledger.sources.tables import stream_table
+from tradeledger.streaming.common import run_available
 
 
-def _note_stream(
-    spark: SparkSession, root: str, work: str, table: str, key: str, decide, outcome_schema: str
+def stream_starter_notes(
+    spark: SparkSession, root: str, work: str, as_of=None, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run ``decide`` per micro-batch of ``table`` replayed in ``key`` order."""
-    t = ShopTables(spark, root)
-    src = f"{work}/source"
-    per_trigger = replay_files(t.read(table), key, src, REPLAY_PIECES)
-    base_max = t.delivery_note.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    out = f"{work}/notes"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        def prior(part: str, schema) -> DataFrame:
-            return read_union(
-                spark, earlier_batches(spark, out, batch_id, part), _empty(spark, schema)
-            )
-
-        outcomes = prior("outcome", outcome_schema)
-        handled = outcomes.count()
-        products = earlier_batches(spark, out, batch_id, "product")
-        product = spark.read.parquet(products[-1]) if products else t.product
-        notes = t.delivery_note.unionByName(prior("new_notes", SCHEMAS["delivery_note"]))
-        lines = t.product_in_note.unionByName(prior("new_lines", _NOTE_LINE_SCHEMA))
-        fresh = batch.dropDuplicates([key]).join(
-            outcomes.select(F.col(outcome_schema.split()[0]).alias(key)), key, "left_anti"
-        )
-        result = decide(fresh, product, notes, lines, base_max + handled)
-        folder = batch_dir(out, batch_id)
-        for part in ("outcome", "new_notes", "new_lines", "product"):
-            result[part].write.mode("overwrite").parquet(f"{folder}/{part}")
-
+    """Each arriving firm gets one starter note, decided in firm id order."""
+    firms = stream_table(spark, root, "firm", files_per_trigger)
     run_available(
-        read_replay(spark, table, src, per_trigger).writeStream.foreachBatch(handle),
+        firms.writeStream.foreachBatch(
+            lambda batch, _: post_starter_notes(spark, root, f"{work}/tables", batch, as_of)
+        ),
         f"{work}/checkpoint",
     )
-    return read_union(spark, all_batches(spark, out, "outcome"), _empty(spark, outcome_schema))
-
-
-def stream_starter_notes(spark: SparkSession, root: str, work: str, as_of=None) -> DataFrame:
-    """Each arriving firm gets one starter note, decided in firm id order."""
-    t = ShopTables(spark, root)
-
-    def decide(firms, product, notes, lines, base):
-        return starter_notes(firms, product, t.worker, notes, lines, as_of, base, all_firms=t.firm)
-
-    return _note_stream(
-        spark, root, work, "firm", "id", decide,
-        "firm_id long, accepted boolean, note_id long, amount decimal(31,2)",
-    )
+    return starter_outcomes(read_added(spark, f"{work}/tables", "starter_outcome", OUTCOME))
 
 
 def stream_starter_notes_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_starter_notes(spark, root, scratch_path(spark, "stream_starter_notes"))
 
 
-def stream_create_delivery_notes(spark: SparkSession, root: str, work: str, as_of=None) -> DataFrame:
+def stream_create_delivery_notes(
+    spark: SparkSession, root: str, work: str, as_of=None, files_per_trigger: int | None = None
+) -> DataFrame:
     """Order requests become notes as they arrive, each all or nothing."""
-    t = ShopTables(spark, root)
-
-    def decide(requests, product, notes, lines, base):
-        return create_delivery_notes(requests, product, t.firm, t.worker, notes, lines, as_of, base)
-
-    return _note_stream(
-        spark, root, work, "note_request", "request_seq", decide,
-        "request_seq long, note_id long, accepted boolean, reason string, "
-        "line_count int, amount decimal(31,2)",
+    requests = stream_table(spark, root, "note_request", files_per_trigger)
+    run_available(
+        requests.writeStream.foreachBatch(
+            lambda batch, _: post_requests(spark, root, f"{work}/tables", batch, as_of)
+        ),
+        f"{work}/checkpoint",
     )
+    return read_added(spark, f"{work}/tables", "request_outcome", OUTCOME)
 
 
 def stream_create_delivery_notes_job(spark: SparkSession, root: str) -> DataFrame:

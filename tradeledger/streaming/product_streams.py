@@ -1,54 +1,48 @@
 """Stream job linking arriving products to matching product groups.
 
-Each micro-batch classifies its products against the groups as they stand,
-writing the matched pairs and the ids it handled into its own folder. A
-product handled by an earlier batch is not classified again, and a replayed
-batch rewrites only its own folder, so no pair is added twice.
+Each micro-batch classifies its products against the groups as they stand and
+publishes the matched pairs, the memberships that are new, and the products it
+handled together. A product handled before is not classified again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeledger.operators.classify import classify_products
-from tradeledger.session import scratch_path
-from tradeledger.sources.replay import read_replay, replay_files
-from tradeledger.sources.tables import ShopTables
-from tradeledger.streaming.common import (
-    all_batches,
-    batch_dir,
-    earlier_batches,
-    read_union,
-    run_available,
-)
-
-REPLAY_PIECES = 4
-
-
-def stream_classify_products(spark: SparkSession, root: str, work: str) -> DataFrame:
-    t = ShopTables(spark, root)
-    src = f"{work}/source"
-    per_trigger = replay_files(t.product, "id", src, REPLAY_PIECES)
-    out = f"{work}/classified"
-    no_ids = spark.createDataFrame([], "id long")
-    no_pairs = spark.createDataFrame([], "product_id long, group_id long")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        handled = read_union(spark, earlier_batches(spark, out, batch_id, "handled"), no_ids)
-        fresh = batch.join(handled, "id", "left_anti")
-        folder = batch_dir(out, batch_id)
-        classify_products(fresh, t.product_group).write.mode("overwrite").parquet(f"{folder}/pairs")
-        fresh.select("id").distinct().write.mode("overwrite").parquet(f"{folder}/handled")
+from tradeledger.operators.classify import classify_products, new_memberships
+from tradeledger.session import materialise, scratch_path
+from tradeledger.sources.sinks import CurrentTables, publish_version, read_added
+from tradeledger.sources.tables import stream_table
+from tradeledger.streaming.common import run_available
+
+PAIR = "product_id long, group_id long"
+
+
+def stream_classify_products(
+    spark: SparkSession, root: str, work: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    out = f"{work}/tables"
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        t = CurrentTables(spark, root, out)
+        handled = read_added(spark, out, "classified_product", "id long")
+        fresh = materialise(batch.join(handled, "id", "left_anti"))
+        pairs = materialise(classify_products(fresh, t.product_group).select("product_id", "group_id"))
+        publish_version(
+            spark, {}, out,
+            added={
+                "matched_pair": pairs,
+                "product_product_group": new_memberships(t.product_product_group, pairs),
+                "classified_product": fresh.select("id").distinct(),
+            },
+        )
 
     run_available(
-        read_replay(spark, "product", src, per_trigger).writeStream.foreachBatch(handle),
+        stream_table(spark, root, "product", files_per_trigger).writeStream.foreachBatch(handle),
         f"{work}/checkpoint",
     )
-    return read_union(spark, all_batches(spark, out, "pairs"), no_pairs).select(
-        "product_id", "group_id"
-    )
+    return read_added(spark, out, "matched_pair", PAIR)
 
 
 def stream_classify_products_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_classify_products(spark, root, scratch_path(spark, "stream_classify_products"))
-
