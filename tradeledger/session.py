@@ -114,4 +114,5 @@ def materialise(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # Naming the schema saves the job that would read it from the files.
+    return spark.read.schema(df.schema).parquet(path)
