@@ -60,12 +60,3 @@ def loyalty_price(list_price: str | Column, spend: str | Column) -> Column:
     spend_c = F.coalesce(col_(spend), zero_amount())
     discount = F.least(spend_discount(spend_c), discount_cap(list_price))
     return (col_(list_price) - discount).cast(MONEY)
-
-
-def to_cents(amount: str | Column) -> Column:
-    """Exact integer cents of a decimal amount with two places."""
-    return (col_(amount) * F.lit(100)).cast("long")
-
-
-def from_cents(cents: str | Column, dtype=AMOUNT) -> Column:
-    return (col_(cents).cast("decimal(38,0)") / F.lit(100)).cast(dtype)
