@@ -80,7 +80,10 @@ def unique_violations_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose non-NULL reference names no parent key, per reference."""
+    """Rows whose non-NULL reference names no parent key, per reference.
+
+    Rows are counted per key before the join, so a popular key moves one row per task.
+    """
     frames = []
     for child, column, parent, key in REFERENCES:
         keys = tables[parent].select(F.col(key).alias("_key")).distinct()
@@ -88,8 +91,10 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
             tables[child]
             .select(F.col(column).alias("_key"))
             .filter(F.col("_key").isNotNull())
+            .groupBy("_key")
+            .agg(F.count(F.lit(1)).alias("_rows"))
             .join(keys, "_key", "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations"))
+            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations"))
             .select(
                 F.lit(child).alias("table_name"),
                 F.lit(column).alias("column_name"),
