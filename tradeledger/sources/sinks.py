@@ -35,13 +35,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def publish_version(
     spark: SparkSession, frames: dict[str, DataFrame], out_root: str,
-    added: dict[str, DataFrame] | None = None,
+    added: dict[str, DataFrame] | None = None, partition_by: dict[str, str] | None = None,
 ) -> str:
-    """Write whole tables and ``added`` rows as one new version under ``out_root``; return its folder."""
+    """Write whole tables and ``added`` rows as one new version under ``out_root``; return its folder.
+
+    ``partition_by`` names the column by whose values a table is cut into folders.
+    """
     version = f"{out_root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     additions = {f"{name}.added": df for name, df in (added or {}).items()}
     for name, df in (frames | additions).items():
-        df.write.mode("errorifexists").parquet(table_path(version, name))
+        column = (partition_by or {}).get(name)
+        df.write.mode("errorifexists").parquet(table_path(version, name), partitionBy=column)
     spark.createDataFrame([(version,)], "version string").write.text(f"{version}/{MARKER}")
     return version
 
