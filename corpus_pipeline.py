@@ -9,10 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeledger.llm.decontaminate import benchmark_hits, is_contaminated
-from tradeledger.llm.language_id import UNDETERMINED, identify_languages, learn_profiles
+from tradeledger.llm.language_id import identify_languages, learn_profiles
 from tradeledger.llm.ngram_join import ngram_jaccard_groups
 from tradeledger.llm.packing import pack_documents
 from tradeledger.llm.tables import read_corpus
@@ -26,9 +25,9 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without any letter."""
+    """Drop documents whose language cannot be told from any labels: those without any letter."""
     profiles = learn_profiles(docs)
-    return identify_languages(docs, profiles).filter(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    return identify_languages(docs, profiles).filter("has_letter").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

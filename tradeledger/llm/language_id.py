@@ -178,16 +178,17 @@ def identify_languages(
     text_column: str = "text",
     columns: list[str] | None = None,
 ) -> DataFrame:
-    """``documents`` with the columns ``lang_pred`` and ``score`` (0 to 1).
+    """``documents`` with the columns ``lang_pred``, ``score`` (0 to 1) and ``has_letter``.
 
     ``columns`` names the input columns to keep, by default all; input columns
     named like the new ones are replaced. A text that is null or has no letter
     has the language ``und`` and score 0; so has every text if ``profiles`` holds
-    no language. Only the text is looked at, all of it.
+    no language, and ``has_letter`` tells the two apart. Only the text is looked
+    at, all of it.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    new = StructType().add("lang_pred", "string").add("score", "double")
+    new = StructType().add("lang_pred", "string").add("score", "double").add("has_letter", "boolean")
     names = [c for c in (columns or documents.columns) if c not in new.names]
     kept = [F.col("`" + c.replace("`", "``") + "`") for c in names]
     model = spark.sparkContext.broadcast(profiles)
@@ -196,16 +197,18 @@ def identify_languages(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = TextVectors(dimensions)
         for batch in batches:
-            languages, scores = [], []
+            languages, scores, lettered = [], [], []
             for _, part in vectors.slices(texts_of(batch.column(0))):
                 found, score = model.value.compare(part)
                 languages += found
                 scores.append(score)
+                lettered += part.any(axis=1).tolist()
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.columns[1:],
                     pa.array(languages, pa.string()),
                     pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64()),
+                    pa.array(lettered, pa.bool_()),
                 ],
                 names=[*names, *new.names],
             )
