@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeledger.llm.decontaminate import benchmark_hits, is_contaminated
 from tradeledger.llm.language_id import identify_languages, learn_profiles
@@ -19,9 +20,14 @@ from tradeledger.llm.tokens import vocabulary_path
 from tradeledger.session import materialise
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is rejected; the list of ids is written first, so that its size is known."""
-    return docs.join(materialise(rejected.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc``: each row of ``docs`` under a stored number of its own, since ids may be missing or repeat."""
+    return materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+
+
+def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row is not rejected; the list of rows is written first, so that its size is known."""
+    return numbered.join(materialise(rejected.select("row")), "row", "left_anti").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +37,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, ngram_jaccard_groups(docs).filter("NOT kept"))
+    """Keep one document of each group of near duplicates: one with the smallest id, if any has an id."""
+    docs = _numbered(docs)
+    groups = ngram_jaccard_groups(docs.select("row", "doc.text"), "row").filter("n_links > 0")
+    grouped = materialise(groups.select("row", "group_id").join(docs.select("row", "doc.doc_id"), "row"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = grouped.groupBy("group_id").agg(F.min(order).alias("first")).select("first.row")
+    return _without(docs, grouped.join(first, "row", "left_anti"))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    hits = benchmark_hits(docs, read_corpus(spark, sf_dir, "benchmark"))
+    docs = _numbered(docs)
+    hits = benchmark_hits(docs.select("row", "doc.text"), read_corpus(spark, sf_dir, "benchmark"), "row")
     return _without(docs, is_contaminated(hits).filter("contaminated"))
 
 
