@@ -68,6 +68,16 @@ def test_jaccard_links_and_groups(odd_documents, odd_texts):
     )
 
 
+def test_different_texts_that_share_an_id(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(7, text), (7, text + " more"), (7, "another text"), (9, text + " end"), (9, "a last one")]
+    found = ngram_jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_links, r.group_id) for r in found) == Counter(
+        [(7, 2, 7), (7, 2, 7), (9, 2, 7), (7, 0, 7), (9, 0, 9)]
+    )
+    assert sorted((r.doc_id, r.n_links) for r in found if r.kept) == [(7, 0), (7, 2), (9, 0)]
+
+
 def test_benchmark_passages(spark, odd_documents, odd_texts):
     texts = [t for _, t in odd_texts]
     items = [(1, texts[5]), (2, "a b"), (2, None), (3, texts[503 - 500]), (4, "?"), (None, texts[9])]

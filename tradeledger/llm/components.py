@@ -60,3 +60,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     if found is None:
         found = links.select(F.col("a").alias("node"), F.col("b").alias("parent"))
     return found.select("node", F.col("parent").alias("component"))
+
+
+def class_groups(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node, group, heads`` for every node that ``links(a, b)`` join to another.
+
+    A node of ``classes(node, first)`` stands for rows whose smallest id is
+    ``first``; classes may share it. ``group`` is the smallest id that can be
+    reached, and ``heads`` is true for one class of each group, which has that id.
+    """
+    found = materialise(connected_components(links).join(classes.select("node", "first"), "node"))
+    heads = found.groupBy("component").agg(F.min(F.struct("first", "node")).alias("head"))
+    return found.join(heads, "component").select(
+        "node", F.col("head.first").alias("group"), (F.col("head.node") == F.col("node")).alias("heads")
+    )

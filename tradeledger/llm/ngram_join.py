@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeledger.llm.components import connected_components
+from tradeledger.llm.components import class_groups, connected_components
 from tradeledger.llm.slots import slot_set
 from tradeledger.llm.tables import read_corpus
 from tradeledger.llm.words import mix, sequence_keys, text_grams, words_of
@@ -92,15 +92,17 @@ def _shingle_sets(n: int, wanted):
             batch = batch.filter(pa.array(wanted.value.holds(ids)))
             for words in words_of(batch.column(1)):
                 grams, first = text_grams(words, n)
+                key, check = sequence_keys(words)
                 sets = [np.unique(grams[a:b]) for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0)[words.rows],
-                        pa.array(sequence_keys(words)[0].view(np.int64)),
+                        pa.array(key.view(np.int64)),
+                        pa.array(check.view(np.int64)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([s.tobytes() for s in sets], pa.binary()),
                     ],
-                    names=["node", "key", "size", "shingles"],
+                    names=["first", "key", "check", "size", "shingles"],
                 )
 
     return run
@@ -227,7 +229,9 @@ def ngram_jaccard_groups(
     A text of fewer words has one shingle, all its words. Null texts and texts
     without words link with nothing. A row without an id has links only to rows
     with the same words. Rows that repeat an id and a text count as copies, and
-    each has the same result. Other columns are ignored.
+    each has the same result. Different texts may share an id: they are compared
+    like any others, and one of them at most stands for their group. Other columns
+    are ignored.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -240,24 +244,25 @@ def ngram_jaccard_groups(
         )
     )
     worded = signed.filter(F.size("bands") > 0)
+    # Stored with a number for each class, since different texts may share an id.
     classes = materialise(
-        worded.groupBy("key", "check").agg(
-            F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.max("bands").alias("bands")
-        )
+        worded.groupBy("key", "check")
+        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.max("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
-    members = classes.filter("node IS NOT NULL").select("node", F.explode("bands").alias("band"))
+    members = classes.filter("first IS NOT NULL").select("node", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last"))
     near = connected_components(
         members.join(buckets.filter("head < last"), "band").select(F.col("node").alias("a"), F.col("head").alias("b"))
     )
-    near = near.join(classes.select("node", "key", "copies"), "node")
+    near = near.join(classes.select("node", "first", "key", "check", "copies"), "node")
 
-    wanted = spark.sparkContext.broadcast(slot_set(near, "node"))
+    wanted = spark.sparkContext.broadcast(slot_set(near, "first"))
     sets = texts.mapInArrow(
-        _shingle_sets(shingle_words, wanted), "node long, key long, size long, shingles binary"
+        _shingle_sets(shingle_words, wanted), "first long, key long, check long, size long, shingles binary"
     )
-    near = materialise(near.join(sets, ["node", "key"]))
+    near = materialise(near.join(sets, ["first", "key", "check"]))
     blocks = near.groupBy("component").agg(
         F.ceil(
             F.greatest(F.count(F.lit(1)) / BLOCK_CLASSES, F.sum("size") / BLOCK_SHINGLES)
@@ -281,24 +286,24 @@ def ngram_jaccard_groups(
         .sortWithinPartitions("component", "low", "high", "block", "node")
     )
     checked = materialise(cells.mapInArrow(_checked_links(threshold), "node long, links long, root long"))
-    groups = connected_components(checked.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    groups = class_groups(checked.select(F.col("node").alias("a"), F.col("root").alias("b")), classes)
     links = checked.groupBy("node").agg(F.sum("links").alias("links"))
 
     known = (
-        classes.select("key", "check", "node", "copies")
+        classes.select("key", "check", "node", "first", "copies")
         .join(links, "node", "left")
-        .join(groups.withColumnRenamed("component", "group"), "node", "left")
+        .join(groups, "node", "left")
     )
     found = signed.select("id", "key", "check", (F.size("bands") > 0).alias("worded")).join(
         known.withColumn("worded", F.lit(True)), ["key", "check", "worded"], "left"
     )
-    group = F.coalesce("group", "node", "id")
+    group = F.coalesce("group", "first", "id")
     return found.select(
         F.col("id").alias(id_column),
-        F.coalesce("node", "id").alias("copy_id"),
+        F.coalesce("first", "id").alias("copy_id"),
         (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).alias("n_links"),
         group.alias("group_id"),
-        F.coalesce(F.col("id") == group, group.isNull()).alias("kept"),
+        (F.coalesce(F.col("id") == group, group.isNull()) & F.coalesce("heads", F.lit(True))).alias("kept"),
     )
 
 
