@@ -33,7 +33,9 @@ def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told from any labels: those without any letter."""
     profiles = learn_profiles(docs)
-    return identify_languages(docs, profiles).filter("has_letter").select(docs.columns)
+    # As one column, so that no column of the documents is taken for a result.
+    whole = docs.select("text", F.struct("*").alias("doc"))
+    return identify_languages(whole, profiles, columns=["doc"]).filter("has_letter").select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,3 +32,10 @@ def test_contaminated_rows_go_one_by_one(spark, tmp_path):
     rows = [(None, item), (None, "clean"), (3, "so " + item), (3, "clean too"), (3, "clean too")]
     found = free_of_benchmarks(spark, documents(spark, rows), str(tmp_path)).collect()
     assert sorted(r.text for r in found) == ["clean", "clean too", "clean too"]
+
+
+def test_columns_named_like_results_stay_as_they_are(spark):
+    rows = [(1, "some words", "en", 7, "mine"), (2, "einige Worte", "de", None, "x"), (3, "?", "en", 1, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int, lang_pred string")
+    found = known_language(spark, docs, "")
+    assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == rows[:2]
