@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tradeledger.llm import ngram_join
 from tradeledger.llm.components import connected_components
 from tradeledger.llm.decontaminate import benchmark_hits, is_contaminated
 from tradeledger.llm.ngram_join import band_shape, ngram_jaccard_groups, shared_counts
@@ -78,6 +79,13 @@ def test_different_texts_that_share_an_id(spark):
     assert sorted((r.doc_id, r.n_links) for r in found if r.kept) == [(7, 0), (7, 2), (9, 0)]
 
 
+def test_links_count_once_however_blocks_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 60)
+    rows = [((i << 33) + 10 * i + j - 50, " ".join(f"w{i}x{k}" for k in range(50 + j))) for i in range(12) for j in range(2)]
+    found = ngram_jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_links, r.group_id) for r in found} == {i: (1, rows[n - n % 2][0]) for n, (i, _) in enumerate(rows)}
+
+
 def test_benchmark_passages(spark, odd_documents, odd_texts):
     texts = [t for _, t in odd_texts]
     items = [(1, texts[5]), (2, "a b"), (2, None), (3, texts[503 - 500]), (4, "?"), (None, texts[9])]

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeledger.llm.components import class_groups, connected_components
@@ -83,13 +83,27 @@ def _signatures(n: int, bands: int, rows: int):
     return run
 
 
+# Ids made by Spark hold the partition above bit 33 and count from 0 below it. Slots
+# look at low bits only, so the upper part is folded in.
+_FOLD = 0x9E3779B1
+
+
+def _id_slots(ids: np.ndarray) -> np.ndarray:
+    bits = ids.view(np.uint64)
+    return bits ^ ((bits >> np.uint64(33)) * np.uint64(_FOLD))
+
+
+def _id_slot(name: str) -> Column:
+    return F.col(name).bitwiseXOR(F.shiftrightunsigned(name, 33) * F.lit(_FOLD))
+
+
 def _shingle_sets(n: int, wanted):
     """Sorted distinct shingle hashes of the texts whose id is in the slot set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).fill_null(0).to_numpy()
-            batch = batch.filter(pa.array(wanted.value.holds(ids)))
+            batch = batch.filter(pa.array(wanted.value.holds(_id_slots(ids))))
             for words in words_of(batch.column(1)):
                 grams, first = text_grams(words, n)
                 key, check = sequence_keys(words)
@@ -166,14 +180,15 @@ def _checked_links(threshold: float):
     A cell of two blocks only counts pairs that lie across them.
     """
 
-    def links(nodes, copies, blocks, sets) -> tuple[list[int], list[int], list[int]]:
+    def links(cell, nodes, copies, blocks, sets) -> tuple[list[int], list[int], list[int]]:
         sizes = np.array([len(s) for s in sets], dtype=np.float64)
         shared = shared_counts(sets)
         linked = shared * (1 + threshold) >= threshold * (sizes[:, None] + sizes[None, :]) - 1e-6
         linked &= shared > 0
         np.fill_diagonal(linked, False)
-        block = np.array(blocks)
-        if block[0] != block[-1]:
+        _, low, high = cell
+        if low != high:
+            block = np.array(blocks)
             linked &= block[:, None] != block[None, :]
         nodes = np.array(nodes)
         return nodes, linked @ np.array(copies), nodes[local_roots(linked)]
@@ -191,7 +206,7 @@ def _checked_links(threshold: float):
             for *key, block, node, copies, shingles in zip(*columns, batch.column(batch.num_columns - 1)):
                 if key != cell:
                     if len(rows) > 1:
-                        done.append(links(*zip(*rows)))
+                        done.append(links(cell, *zip(*rows)))
                     cell, rows = key, []
                     if len(done) >= 5000:
                         yield batch_of(done)
@@ -199,7 +214,7 @@ def _checked_links(threshold: float):
                 if not rows or rows[-1][0] != node:
                     rows.append((node, copies, block, np.frombuffer(shingles.as_buffer(), dtype=np.uint64)))
         if len(rows) > 1:
-            done.append(links(*zip(*rows)))
+            done.append(links(cell, *zip(*rows)))
         if done:
             yield batch_of(done)
 
@@ -258,7 +273,7 @@ def ngram_jaccard_groups(
     )
     near = near.join(classes.select("node", "first", "key", "check", "copies"), "node")
 
-    wanted = spark.sparkContext.broadcast(slot_set(near, "first"))
+    wanted = spark.sparkContext.broadcast(slot_set(near, _id_slot("first")))
     sets = texts.mapInArrow(
         _shingle_sets(shingle_words, wanted), "first long, key long, check long, size long, shingles binary"
     )
