@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tradeledger.llm.slots import slot_set
 from tradeledger.llm.tables import read_corpus
 from tradeledger.llm.words import Words, gram_hashes, sequence_keys, words_of
+from tradeledger.llm.workers import lean
 from tradeledger.session import materialise, ship_package
 
 WINDOW_WORDS = 13
@@ -117,7 +118,7 @@ def benchmark_hits(
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text")
 
     windows = (
-        items.mapInArrow(_windows(window_words, gram_words, [], None), _ROW)
+        items.mapInArrow(lean(_windows(window_words, gram_words, [], None)), _ROW)
         .select("id", F.explode("windows").alias("w"))
         .groupBy("w.words", "w.print", "w.length")
         .agg(F.sort_array(F.collect_set(F.col("id").cast("string"))).alias("items"))
@@ -127,7 +128,7 @@ def benchmark_hits(
     # At most window_words - 1 lengths.
     short = [r[0] for r in windows.filter(F.col("length") < window_words).select("length").distinct().collect()]
 
-    scanned = materialise(texts.mapInArrow(_windows(window_words, gram_words, short, wanted), _ROW))
+    scanned = materialise(texts.mapInArrow(lean(_windows(window_words, gram_words, short, wanted)), _ROW))
     hits = materialise(
         scanned.select("id", "key", F.explode("windows").alias("w"))
         .select("id", "key", "w.*")

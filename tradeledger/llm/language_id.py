@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tradeledger.llm.tables import read_corpus
 from tradeledger.llm.words import texts_of
+from tradeledger.llm.workers import lean
 from tradeledger.session import ship_package
 
 DIMENSIONS = 1024
@@ -158,7 +159,7 @@ def learn_profiles(
 
     summed = (
         rows.select("text", "lang")
-        .mapInArrow(sums, "lang string, vector array<double>")
+        .mapInArrow(lean(sums), "lang string, vector array<double>")
         .select("lang", F.posexplode("vector").alias("place", "value"))
         .groupBy("lang", "place")
         .agg(F.sum("value").alias("value"))
@@ -214,7 +215,7 @@ def identify_languages(
             )
 
     schema = StructType(documents.select(kept).schema.fields + new.fields)
-    return documents.select(F.col(text_column).alias("_text"), *kept).mapInArrow(run, schema)
+    return documents.select(F.col(text_column).alias("_text"), *kept).mapInArrow(lean(run), schema)
 
 
 def held_out(id_column: str = "doc_id"):

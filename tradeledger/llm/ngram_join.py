@@ -22,6 +22,7 @@ from tradeledger.llm.components import class_groups, connected_components
 from tradeledger.llm.slots import slot_set
 from tradeledger.llm.tables import read_corpus
 from tradeledger.llm.words import mix, sequence_keys, text_grams, words_of
+from tradeledger.llm.workers import lean
 from tradeledger.session import materialise, ship_package
 
 SHINGLE_WORDS = 5
@@ -255,7 +256,7 @@ def ngram_jaccard_groups(
 
     signed = materialise(
         texts.mapInArrow(
-            _signatures(shingle_words, bands, rows), "id long, key long, check long, bands array<long>"
+            lean(_signatures(shingle_words, bands, rows)), "id long, key long, check long, bands array<long>"
         )
     )
     worded = signed.filter(F.size("bands") > 0)
@@ -275,7 +276,7 @@ def ngram_jaccard_groups(
 
     wanted = spark.sparkContext.broadcast(slot_set(near, _id_slot("first")))
     sets = texts.mapInArrow(
-        _shingle_sets(shingle_words, wanted), "first long, key long, check long, size long, shingles binary"
+        lean(_shingle_sets(shingle_words, wanted)), "first long, key long, check long, size long, shingles binary"
     )
     near = materialise(near.join(sets, ["first", "key", "check"]))
     blocks = near.groupBy("component").agg(
@@ -300,7 +301,7 @@ def ngram_jaccard_groups(
         .repartition("component", "low", "high")
         .sortWithinPartitions("component", "low", "high", "block", "node")
     )
-    checked = materialise(cells.mapInArrow(_checked_links(threshold), "node long, links long, root long"))
+    checked = materialise(cells.mapInArrow(lean(_checked_links(threshold)), "node long, links long, root long"))
     groups = class_groups(checked.select(F.col("node").alias("a"), F.col("root").alias("b")), classes)
     links = checked.groupBy("node").agg(F.sum("links").alias("links"))
 

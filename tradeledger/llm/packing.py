@@ -20,6 +20,7 @@ from tradeledger.llm.blobs import partitions_for
 from tradeledger.llm.tables import read_corpus
 from tradeledger.llm.tokens import text_encoder, vocabulary_path
 from tradeledger.llm.words import texts_of
+from tradeledger.llm.workers import lean
 from tradeledger.session import ship_package
 
 SEQUENCE_TOKENS = 1024
@@ -123,7 +124,7 @@ def pack_documents(
     # Texts take part so that rows which share an id do not pile up in one group.
     drawn = F.xxhash64("doc", F.crc32(F.col("text").cast("binary")), F.lit(seed))
     return rows.repartition(groups, drawn).mapInArrow(
-        _pack(vocabulary, sequence_tokens, end_id),
+        lean(_pack(vocabulary, sequence_tokens, end_id)),
         "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",
     )
 

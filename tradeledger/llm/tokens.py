@@ -8,12 +8,14 @@ library, which makes long corpora several times faster to encode.
 
 from __future__ import annotations
 
-import functools
+import gc
 import os
 import re
 import struct
 from collections.abc import Sequence
 
+from tradeledger.llm.workers import kept_for_stage
+
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 _LONGEST_REMEMBERED = 64
@@ -21,6 +23,7 @@ _LONGEST_REMEMBERED = 64
 # Byte-level vocabularies write a byte that is no visible Latin-1 character as one from U+0100 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_CHARACTERS = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN_BYTES)}
+_SHOWN_SPACE = chr(_BYTE_CHARACTERS[0x20])
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -74,10 +77,9 @@ class _PieceIds(dict):
         return ids
 
 
-@functools.cache
 def text_encoder(vocabulary: str) -> TextEncoder:
-    """This process's encoder: tasks that follow one another share what it remembers."""
-    return TextEncoder(vocabulary)
+    """This process's encoder: tasks of a stage that follow one another share what it remembers."""
+    return kept_for_stage(TextEncoder, vocabulary)
 
 
 class TextEncoder:
@@ -103,7 +105,11 @@ class TextEncoder:
 
     def _single(self, word: str) -> bytes:
         """Ids of one word (letters, perhaps after a space), straight from the library's model."""
-        ids = [t.id for t in self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        elif word[0] == " ":
+            word = _SHOWN_SPACE + word[1:]
+        ids = [t.id for t in self._model.tokenize(word)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
@@ -119,4 +125,11 @@ class TextEncoder:
     def documents(self, texts: Sequence[str | None], end_id: int = 0) -> list[bytes]:
         """Ids of each text followed by ``end_id``."""
         end = struct.pack("<I", end_id)
-        return [self.encode(t) + end for t in texts]
+        # Nothing here forms cycles, and a collection would walk the whole memo.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            return [self.encode(t) + end for t in texts]
+        finally:
+            if collects:
+                gc.enable()
