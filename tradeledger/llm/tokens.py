@@ -86,10 +86,10 @@ class TextEncoder:
     """Encodes texts as the library does with ``add_special_tokens=False``.
 
     Strings of special tokens inside a text are ordinary text. ``remembered``
-    bounds the memo: at about 200 bytes an entry, the default takes 80 MB.
+    bounds the memo: at about 200 bytes an entry, the default takes 40 MB.
     """
 
-    def __init__(self, vocabulary: str, remembered: int = 400_000):
+    def __init__(self, vocabulary: str, remembered: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

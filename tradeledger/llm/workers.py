@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import ctypes
 import gc
+import threading
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -17,21 +18,45 @@ from pyspark import TaskContext
 
 Run = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+# How long a process that gets no task keeps what the next one of its stage could use.
+IDLE_SECONDS = 5.0
+
 _kept: dict[Any, Any] = {}
 _kept_stage: int | None = None
+_idle: threading.Timer | None = None
+_forgetting = threading.Lock()
 
 
 def kept_for_stage(make: Callable[..., Any], *arguments: Any) -> Any:
-    """``make(*arguments)``, made once for all tasks that this process runs of a stage."""
+    """``make(*arguments)``, made once for tasks of a stage that this process runs in quick succession."""
     key = (make, arguments)
     if key not in _kept:
         _kept[key] = make(*arguments)
     return _kept[key]
 
 
+def _trim() -> None:
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def _forget() -> None:
+    with _forgetting:
+        if _idle:
+            _kept.clear()
+            _trim()
+
+
 def begin_task() -> None:
     """Drop what was kept for another stage."""
-    global _kept_stage
+    global _kept_stage, _idle
+    with _forgetting:
+        if _idle:
+            _idle.cancel()
+            _idle = None
     context = TaskContext.get()
     stage = context.stageId() if context else None
     if stage != _kept_stage:
@@ -40,12 +65,13 @@ def begin_task() -> None:
 
 
 def end_task() -> None:
-    """Hand freed memory back to the system."""
-    gc.collect()
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
+    """Hand freed memory back to the system, and soon also what is kept."""
+    global _idle
+    _trim()
+    if _kept:
+        _idle = threading.Timer(IDLE_SECONDS, _forget)
+        _idle.daemon = True
+        _idle.start()
 
 
 def lean(run: Run) -> Run:
