@@ -1,5 +1,6 @@
 """Classification patterns, approximate aggregates, loading and note updates."""
 
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -8,14 +9,14 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from tradeledger.operators import approx, classify, sales
-from tradeledger.plans import loading, notes
+from tradeledger.plans import groups, loading, notes
 from tradeledger.session import scratch_path
 from tradeledger.sources.tables import ShopTables
 
 
-def _classify(spark, products, groups):
+def _classify(spark, products, named):
     p = spark.createDataFrame(products, "id long, name string")
-    g = spark.createDataFrame(groups, "id long, name string")
+    g = spark.createDataFrame(named, "id long, name string")
     return {(r.product_id, r.group_id) for r in classify.classify_products(p, g).collect()}
 
 
@@ -57,13 +58,17 @@ def test_classification_equals_all_pairs_check(spark, dataset):
     assert got == want
 
 
-def test_merge_is_idempotent(spark):
-    root = f"{data_dir()}/sf0.001"
+def test_merged_memberships_keep_existing_rows(spark, tmp_path):
+    """Rows that repeat stay as they are, and each new pair is added once."""
+    root = f"{data_dir()}/odd"
     t = ShopTables(spark, root)
-    matches = classify.classify_products(t.product, t.product_group)
-    once = classify.merge_memberships(t.product_product_group, matches)
-    twice = classify.merge_memberships(once, matches)
-    assert once.count() == twice.count() >= t.product_product_group.count()
+    existing = Counter(tuple(r) for r in t.product_product_group.collect())
+    matches = {(r.product_id, r.group_id) for r in classify.classify_products(t.product, t.product_group).collect()}
+    want = existing + Counter(matches - set(existing))
+    assert max(existing.values()) > 1 and len(want) > len(existing)
+    for _ in range(2):
+        merged = groups.merge_memberships_job(spark, root, str(tmp_path / "out"))
+        assert Counter((r.product_id, r.group_id) for r in merged.collect()) == want
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from conftest import data_dir
 from helpers import norm
 from pyspark.sql import functions as F
 
+from tradeledger.functions.money import loyalty_price
 from tradeledger.operators import classify, pricing
 from tradeledger.operators.base import firm_spend_frame
 from tradeledger.operators.feed import late_feed_lines
@@ -19,7 +21,7 @@ from tradeledger.plans import notes
 from tradeledger.session import scratch_path
 from tradeledger.sources.sinks import CurrentTables
 from tradeledger.sources.tables import ShopTables
-from tradeledger.streaming import feed_streams, order_streams, product_streams
+from tradeledger.streaming import feed_streams, line_pricing, order_streams, product_streams
 
 
 def rows(df, cols):
@@ -71,6 +73,24 @@ def test_stream_price_lines_equals_batch_when_older_lines_arrive_last(spark, roo
     assert rows(streamed, batch.columns) == want
     again = feed_streams.stream_price_lines(spark, landing.root, work)
     assert rows(again, batch.columns) == want
+    # Each accepted line is one sale, at the price it has in the end.
+    stored = CurrentTables(spark, landing.root, f"{work}/tables").product_in_note
+    sales = batch.filter("accepted").select(stored.columns)
+    assert rows(stored, stored.columns) == rows(ShopTables(spark, root).product_in_note.unionByName(sales), stored.columns)
+
+
+def test_an_older_line_corrects_the_prices_of_later_ones():
+    """A firm without history buys for 10,000.00, which earns a discount of 10.00 per unit."""
+    first, spend = line_pricing.priced([(5, 1, 1, 1, None, 50_000, None)], 0)
+    assert (first[0][-1], spend) == (50_000, 50_000)
+    both, spend = line_pricing.priced([(2, 1, 1, 20, 50_000, 50_000, None), (5, 1, 1, 1, None, 50_000, None)], 0)
+    assert [x[-1] for x in both] == [50_000, 49_000] and spend == 20 * 50_000 + 49_000
+
+
+@pytest.mark.parametrize("listed, spend", [(1_00, 0), (1_00, 10**9), (999_99, 4_99), (999_99, 5_00), (12_31, -5_00), (0, 77), (-50, 3)])
+def test_prices_in_cents_equal_those_in_decimals(spark, listed, spend):
+    row = spark.range(1).select(loyalty_price(F.lit(Decimal(listed) / 100), F.lit(Decimal(spend) / 100)).alias("price"))
+    assert row.first().price * 100 == line_pricing.loyalty_cents(listed, spend)
 
 
 def test_stream_firm_spend(spark, root):

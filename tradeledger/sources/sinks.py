@@ -3,7 +3,8 @@
 Parquet has no transactions. A change that touches several tables (a batch of
 new notes adds notes and lines and lowers stock) is written into a fresh
 version folder: ``<table>.parquet`` where a table is written anew,
-``<table>.added.parquet`` where rows are only added. A ``_PUBLISHED`` marker is
+``<table>.added.parquet`` where rows are only added, ``<table>.keyed.parquet``
+where rows are added that a later version may correct. A ``_PUBLISHED`` marker is
 written last. Readers take the newest published version of each table, or the
 base data set, and the rows added since, so they see either all of a change or
 none of it. Nothing is ever overwritten in place.
@@ -15,11 +16,15 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradeledger.sources.schemas import SCHEMAS
 from tradeledger.sources.tables import ShopTables, table_path
 
 MARKER = "_PUBLISHED"
+# Column of keyed rows that tells which of them is the newest.
+VERSION = "_version"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,13 +41,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def publish_version(
     spark: SparkSession, frames: dict[str, DataFrame], out_root: str,
     added: dict[str, DataFrame] | None = None, partition_by: dict[str, str] | None = None,
+    keyed: dict[str, DataFrame] | None = None,
 ) -> str:
     """Write whole tables and ``added`` rows as one new version under ``out_root``; return its folder.
 
     ``partition_by`` names the column by whose values a table is cut into folders.
+    ``keyed`` rows have a column ``row_key`` besides the table's own; they take the place
+    of rows that earlier versions added under the same key.
     """
     version = f"{out_root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     additions = {f"{name}.added": df for name, df in (added or {}).items()}
+    for name, df in (keyed or {}).items():
+        additions[f"{name}.keyed"] = df.withColumn(VERSION, F.lit(version.rsplit("=", 1)[1]))
     for name, df in (frames | additions).items():
         column = (partition_by or {}).get(name)
         df.write.mode("errorifexists").parquet(table_path(version, name), partitionBy=column)
@@ -71,6 +81,21 @@ def read_added(spark: SparkSession, out_root: str, name: str, schema) -> DataFra
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def _newest(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """The newest row of each key."""
+    names = StructType.fromDDL(schema).names if isinstance(schema, str) else schema.names
+    rows = spark.read.parquet(*paths)
+    newest = rows.groupBy("row_key").agg(F.max_by(F.struct(*names), VERSION).alias("row"))
+    return newest.select("row.*")
+
+
+def read_keyed(spark: SparkSession, out_root: str, name: str, schema) -> DataFrame:
+    """The newest row of each key that published versions hold for ``name``; none if there are no versions."""
+    paths = [table_path(v, f"{name}.keyed") for v in published_versions(spark, out_root)]
+    paths = [p for p in paths if path_exists(spark, p)]
+    return _newest(spark, paths, schema) if paths else spark.createDataFrame([], schema)
+
+
 class CurrentTables(ShopTables):
     """The tables under ``root`` with every change published under ``out_root``."""
 
@@ -79,14 +104,17 @@ class CurrentTables(ShopTables):
         self.out_root = out_root
 
     def read(self, name: str) -> DataFrame:
-        paths = []
+        paths, keyed = [], []
         for version in reversed(published_versions(self.spark, self.out_root)):
             added, whole = table_path(version, f"{name}.added"), table_path(version, name)
             if path_exists(self.spark, added):
                 paths.append(added)
+            if path_exists(self.spark, table_path(version, f"{name}.keyed")):
+                keyed.append(table_path(version, f"{name}.keyed"))
             if path_exists(self.spark, whole):
                 paths.append(whole)
                 break
         else:
             paths.append(table_path(self.root, name))
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        return rows.unionByName(_newest(self.spark, keyed, SCHEMAS[name])) if keyed else rows

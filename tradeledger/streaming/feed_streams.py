@@ -4,8 +4,7 @@ Redelivered rows share a ``line_seq`` and count once: the streams drop
 duplicates by ``line_seq`` with state kept in the checkpoint (no watermark, so
 nothing is ever dropped as late). Aggregates run as stateful streaming
 aggregations; each micro-batch writes its complete result to a folder of its
-own. Pricing depends on each firm's running spend, which every micro-batch hands
-on to the next.
+own. Pricing depends on each firm's running spend, which is kept as state.
 """
 
 from __future__ import annotations
@@ -16,9 +15,10 @@ from pyspark.sql import functions as F
 from tradeledger.functions.money import line_amount, sum_amount, zero_amount
 from tradeledger.operators.base import firm_spend_frame
 from tradeledger.operators.feed import LATE_DELAY, late_feed_lines
-from tradeledger.operators.pricing import price_new_lines
+from tradeledger.plans.notes import PRICED_LINE
 from tradeledger.session import materialise, scratch_path
 from tradeledger.sources.schemas import AMOUNT
+from tradeledger.sources.sinks import publish_version, read_keyed
 from tradeledger.sources.tables import ShopTables, stream_table
 from tradeledger.streaming.common import (
     all_batches,
@@ -27,6 +27,7 @@ from tradeledger.streaming.common import (
     read_union,
     run_available,
 )
+from tradeledger.streaming.line_pricing import ROCKSDB, STATE_STORE, price_line_stream
 
 
 def _new_lines(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -157,69 +158,36 @@ def stream_daily_feed_totals_job(spark: SparkSession, root: str) -> DataFrame:
 # pricing as lines arrive
 
 
-def price_lines_batch(t: ShopTables, out: str, batch: DataFrame, batch_id: int) -> None:
-    """Price one micro-batch of new (deduplicated) lines on the spend left by earlier ones.
+def stream_price_lines(
+    spark: SparkSession, root: str, work: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Lines checked and priced as they arrive, in any order, as the batch job prices them.
 
-    Each batch stores its lines under ``seen``, prices under ``priced`` and, under
-    ``spend``, every firm's history spend, spend so far and highest ``line_seq``.
-    A line below its firm's highest changes the spend that later lines were priced
-    on, so all of that firm's lines are priced again from its history; the newest
-    price of a line counts.
+    Each micro-batch publishes its accepted lines as sales and its rejected ones in
+    quarantine, both under ``{work}/tables`` (see :class:`CurrentTables`). A line whose
+    price is corrected later replaces itself there, and so does a repeated micro-batch.
     """
-    spark, here = t.spark, batch_dir(out, batch_id)
-    firms = t.delivery_note.select(F.col("id").alias("note_id"), "firm_id")
-    batch.join(firms, "note_id", "left").write.mode("overwrite").parquet(f"{here}/seen")
-    lines = spark.read.parquet(f"{here}/seen")
-    before = earlier_batches(spark, out, batch_id, "spend")
-    if before:
-        spend = spark.read.parquet(before[-1])
-    else:
-        spend = firm_spend_frame(t.delivery_note, t.product_in_note).select(
-            "firm_id", F.col("spend").alias("history"), "spend", F.lit(None).cast("long").alias("last_seq")
+    t, out = ShopTables(spark, root), f"{work}/tables"
+
+    def publish(batch: DataFrame, _: int) -> None:
+        lines = materialise(batch.withColumn("row_key", F.col("line_seq")))
+        sales = lines.filter("accepted").select("row_key", "count", "price", "product_id", "note_id")
+        publish_version(
+            spark, {}, out,
+            keyed={"product_in_note": sales, "rejected_line": lines.filter("NOT accepted"), "priced_line": lines},
         )
-    first = lines.groupBy("firm_id").agg(F.min("line_seq").alias("first_seq"))
-    outdated = materialise(
-        spend.join(first, "firm_id").filter("first_seq < last_seq").select("firm_id", F.lit(True).alias("again"))
-    )
-    if not outdated.isEmpty():
-        earlier = spark.read.parquet(*earlier_batches(spark, out, batch_id, "seen"))
-        lines = lines.unionByName(earlier.join(outdated, "firm_id", "left_semi"))
-        spend = spend.join(outdated, "firm_id", "left").withColumn(
-            "spend", F.when(F.col("again"), F.col("history")).otherwise(F.col("spend"))
-        ).drop("again")
-    price_new_lines(lines, t.delivery_note, t.product, spend).write.mode("overwrite").parquet(f"{here}/priced")
-    added = (
-        spark.read.parquet(f"{here}/priced").filter("accepted").join(firms, "note_id").groupBy("firm_id")
-        .agg(F.sum(line_amount()).alias("added"), F.max("line_seq").alias("seq"))
-    )
-    spend.join(added, "firm_id", "full").select(
-        "firm_id",
-        F.coalesce("history", zero_amount()).cast(AMOUNT).alias("history"),
-        (F.coalesce("spend", zero_amount()) + F.coalesce("added", zero_amount())).cast(AMOUNT).alias("spend"),
-        F.greatest("last_seq", "seq").alias("last_seq"),
-    ).write.mode("overwrite").parquet(f"{here}/spend")
-
 
-def read_priced_lines(spark: SparkSession, out: str) -> DataFrame:
-    """Every line with its newest price: accepted ones are sales, the rest is in quarantine."""
-    lines = spark.read.option("basePath", out).parquet(*all_batches(spark, out, "priced"))
-    columns = [c for c in lines.columns if c != "b"]
-    newest = lines.groupBy("line_seq").agg(F.max_by(F.struct(*columns), "b").alias("line"))
-    return newest.select("line.*")
-
-
-def stream_price_lines(
-    spark: SparkSession, root: str, work: str, files_per_trigger: int | None = None
-) -> DataFrame:
-    """Lines checked and priced as they arrive, in any order, as the batch job prices them."""
-    t, out = ShopTables(spark, root), f"{work}/lines"
-    run_available(
-        _new_lines(spark, root, files_per_trigger).writeStream.foreachBatch(
-            lambda batch, batch_id: price_lines_batch(t, out, batch, batch_id)
-        ),
-        f"{work}/checkpoint",
+    lines = price_line_stream(
+        _new_lines(spark, root, files_per_trigger), t.delivery_note, t.product,
+        firm_spend_frame(t.delivery_note, t.product_in_note),
     )
-    return read_priced_lines(spark, out)
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        run_available(lines.writeStream.foreachBatch(publish), f"{work}/checkpoint")
+    finally:
+        spark.conf.set(STATE_STORE, store)
+    return read_keyed(spark, out, "priced_line", PRICED_LINE)
 
 
 def stream_price_lines_job(spark: SparkSession, root: str) -> DataFrame:
