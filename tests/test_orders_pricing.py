@@ -7,7 +7,7 @@ from conftest import data_dir
 from models import allocate_model, price_lines_model
 from pyspark.sql import functions as F
 
-from tradeledger.operators import base, orders, pricing
+from tradeledger.operators import allocation, base, orders, pricing
 from tradeledger.operators.base import firm_spend_frame
 from tradeledger.sources.schemas import SCHEMAS
 from tradeledger.sources.tables import ShopTables
@@ -62,10 +62,23 @@ def test_line_prices_match_sequential_model(spark, dataset, buckets):
     assert got == price_lines_model(root)
 
 
-def test_round_limits_fail_the_job(spark):
-    t = ShopTables(spark, f"{data_dir()}/sf0.001")
-    with pytest.raises(orders.AllocationRoundLimit):
-        orders.allocate(t.note_request, t.product, t.firm, t.worker, max_rounds=1)
+def test_each_request_may_depend_on_the_one_before(spark, buckets):
+    """Neighbours want the same last unit, so every second request gets it."""
+    items = [(seq, p, 1, 1) for seq in range(1, 41) for p in (seq, seq + 1)]
+    table = spark.createDataFrame(items, "request_seq long, product_id long, quantity int, stock int")
+    found = {r.request_seq: r.status for r in allocation.stock_outcomes(table).collect()}
+    assert found == {seq: "accepted" if seq % 2 else "rejected" for seq in range(1, 41)}
+
+
+def test_pricing_beyond_its_round_limit_fails_the_job(spark):
+    lines = [(1, seq, 1, 100, None, Decimal("90.00")) for seq in range(5)]
+    items = spark.createDataFrame(
+        lines, "firm_id long, step_seq long, item_pos int, count int, given_price decimal(10,2), list_price decimal(10,2)"
+    )
+    history = spark.createDataFrame([], "firm_id long, spend decimal(31,2)")
+    assert pricing.fold_loyalty_prices(items, history).count() == 5
+    with pytest.raises(pricing.PricingRoundLimit):
+        pricing.fold_loyalty_prices(items, history, max_rounds=1)
 
 
 # ---------------------------------------------------------------------------
