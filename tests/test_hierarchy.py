@@ -1,8 +1,12 @@
 """Group-tree jobs on small hand-built trees, including cycles and bad parents."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from tradeledger.operators import hierarchy
+from tradeledger.operators.tree_labels import over_ranges, subtree_totals, tree_labels
 
 GROUPS = "id long, name string, description string, parent_group_id long"
 
@@ -35,7 +39,7 @@ def test_group_summary_of_three_level_tree(spark):
 
 def test_unknown_parent_makes_a_root_and_depth_start(spark):
     g = groups(spark, [(1, "a", 99), (2, "b", 1), (3, "c", 2)])
-    rd = {r.id: (r.root_id, r.depth) for r in hierarchy.roots_and_depths(g).collect()}
+    rd = {r.id: (r.root_id, r.depth) for r in hierarchy.tree_labels(g).collect()}
     assert rd == {1: (1, 0), 2: (1, 1), 3: (1, 2)}
     assert {r.id: r.depth for r in hierarchy.group_depth(g, start=5).collect()} == {1: 5, 2: 6, 3: 7}
 
@@ -106,3 +110,33 @@ def test_is_ancestor_is_strict(spark):
     pairs = spark.createDataFrame([(1, 4), (1, 6), (4, 4), (6, 1), (99, 6)], "child_id long, ancestor_id long")
     got = {(r.child_id, r.ancestor_id): r.is_ancestor for r in hierarchy.is_ancestor(pairs, groups(spark, TREE)).collect()}
     assert got == {(1, 4): True, (1, 6): True, (4, 4): False, (6, 1): False, (99, 6): False}
+
+
+def test_labels_and_subtree_totals_of_a_random_forest(spark):
+    """Against walks from every node; an item in several nodes of a subtree counts once."""
+    draw = random.Random(11)
+    parent = {i: draw.choice([None, 999, *range(max(0, i - 3), i)]) if i % 20 else None for i in range(150)}
+    members = {(draw.randrange(152), draw.randrange(60)) for _ in range(260)}
+    above = {i: [i] for i in parent}
+    for i, chain in above.items():
+        while parent.get(chain[-1]) in parent:
+            chain.append(parent[chain[-1]])
+    nodes = spark.createDataFrame(list(parent.items()), "id long, parent_group_id long")
+    labels = tree_labels(nodes)
+    found = {r.id: r for r in labels.collect()}
+    assert {i: (r.root_id, r.depth) for i, r in found.items()} == {i: (c[-1], len(c) - 1) for i, c in above.items()}
+    for i, a in found.items():
+        inside = {j for j, b in found.items() if b.root_id == a.root_id and a.place <= b.place < a.place + a.size}
+        assert inside == {j for j, chain in above.items() if i in chain}
+    items = spark.createDataFrame([(n, i, 2**i) for n, i in members], "id long, item long, worth long")
+    totals = {r.id: r.worth for r in subtree_totals(labels, items, ["worth"]).collect()}
+    held = {i: {item for node, item in members if i in above.get(node, [])} for i in parent}
+    assert totals == {i: sum(2**item for item in items) for i, items in held.items() if items}
+
+
+def test_totals_over_every_range(spark):
+    points = spark.createDataFrame([(1, p, 3**p) for p in range(17)], "root_id long, place long, worth long")
+    spans = [(a, b) for a in range(18) for b in range(a + 1, 18)]
+    ranges = spark.createDataFrame([(1, *s) for s in spans], "root_id long, begin long, end long")
+    found = {(r.begin, r.end): r.worth for r in over_ranges(points, ranges, ["begin", "end"], ["worth"], F.sum).collect()}
+    assert found == {(a, b): sum(3**p for p in range(a, b)) for a, b in spans}

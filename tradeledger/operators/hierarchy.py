@@ -5,7 +5,8 @@ unknown parent makes it a root. Walks are done for all nodes at once:
 
 * cycles are found by pointer jumping (``jump_k(x)`` is the ``2**k``-th
   ancestor), one row per node and round, ``log2(depth)`` rounds;
-* roots and depths by pointer jumping towards the root;
+* roots, depths, ancestor tests and totals over subtrees come from numbers given to
+  every node once (see :mod:`tradeledger.operators.tree_labels`);
 * the ancestor closure by path doubling: pairs at distance ``(2**k, 2**(k+1)]``
   are the ``2**k``-th ancestor joined with pairs at distance ``<= 2**k``, so
   each round doubles the reach and no pair is produced twice.
@@ -23,27 +24,12 @@ from pyspark.sql import functions as F
 from tradeledger.functions.money import zero_amount, sum_amount
 from tradeledger.functions.calendar import month_start
 from tradeledger.operators.base import lines_with_notes
+from tradeledger.operators.tree_labels import CycleError, parent_links, subtree_totals, tree_labels
 from tradeledger.session import materialise
 from tradeledger.sources.schemas import AMOUNT
 from tradeledger.sources.tables import ShopTables
 
 
-class CycleError(RuntimeError):
-    """Parent links contain a cycle, so some chains never reach a root."""
-
-
-
-def parent_links(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_group_id") -> DataFrame:
-    """``child, parent`` for every node whose parent exists."""
-    ids = nodes.select(F.col(id_col).alias("parent")).distinct()
-    return (
-        nodes.select(F.col(id_col).alias("child"), F.col(parent_col).alias("parent"))
-        .filter(F.col("parent").isNotNull())
-        .join(ids, "parent", "left_semi")
-        .select("child", "parent")
-    )
-
-
 def _jump_rounds(links: DataFrame, n_nodes: int):
     """Yield ``(k, jump_k)``: the ``2**k``-th ancestor of every node that has one.
 
@@ -88,48 +74,6 @@ def require_forest(nodes: DataFrame, id_col: str = "id", parent_col: str = "pare
         raise CycleError("parent links contain a cycle")
 
 
-def roots_and_depths(
-    nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_group_id", checked: bool = False
-) -> DataFrame:
-    """``id, root_id, depth`` by pointer jumping towards the root.
-
-    ``up`` starts at the parent (or the node itself for a root) and is
-    replaced by ``up(up)`` each round while ``depth`` adds up the hops; after
-    ``log2(depth)`` rounds every ``up`` is a root. ``checked`` skips the
-    cycle check when the caller has just made it.
-    """
-    if not checked:
-        require_forest(nodes, id_col, parent_col)
-    links = parent_links(nodes, id_col, parent_col)
-    state = materialise(
-        nodes.select(F.col(id_col).alias("id"))
-        .join(links.select(F.col("child").alias("id"), "parent"), "id", "left")
-        .select(
-            "id",
-            F.coalesce("parent", "id").alias("up"),
-            F.when(F.col("parent").isNotNull(), 1).otherwise(0).alias("depth"),
-        )
-    )
-    while True:
-        nxt = state.select(
-            F.col("id").alias("up"), F.col("up").alias("up2"), F.col("depth").alias("d2")
-        )
-        moved = state.join(nxt, "up", "left")
-        pending = moved.filter(F.col("up2") != F.col("up"))
-        if pending.isEmpty():
-            break
-        state = materialise(
-            moved.select(
-                "id",
-                F.coalesce("up2", "up").alias("up"),
-                (F.col("depth") + F.coalesce("d2", F.lit(0))).alias("depth"),
-            )
-        )
-    return state.select(
-        "id", F.col("up").alias("root_id"), F.col("depth").cast("int").alias("depth")
-    )
-
-
 def ancestor_closure(
     nodes: DataFrame,
     id_col: str = "id",
@@ -180,14 +124,6 @@ def ancestor_closure(
     return pairs
 
 
-def roots_from_closure(closure: DataFrame) -> DataFrame:
-    """``id, root_id, depth`` read off a closure that includes self pairs."""
-    return closure.groupBy(F.col("descendant_id").alias("id")).agg(
-        F.max_by("ancestor_id", "distance").alias("root_id"),
-        F.max("distance").cast("int").alias("depth"),
-    )
-
-
 # ---------------------------------------------------------------------------
 # Group jobs
 
@@ -207,13 +143,15 @@ def is_ancestor(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     parent links; false for a group itself, for a root's parent and for an
     unknown child.
     """
-    strict = (
-        ancestor_closure(groups, include_self=False)
-        .select(F.col("descendant_id").alias("child_id"), "ancestor_id")
-        .withColumn("hit", F.lit(True))
+    labels = tree_labels(groups)
+    child = labels.select(F.col("id").alias("child_id"), "root_id", "place")
+    upper = labels.select(
+        F.col("id").alias("ancestor_id"), F.col("root_id").alias("_root"), F.col("place").alias("_top"), "size"
     )
-    return pairs.join(strict, ["child_id", "ancestor_id"], "left").select(
-        "child_id", "ancestor_id", F.coalesce("hit", F.lit(False)).alias("is_ancestor")
+    below = (F.col("place") > F.col("_top")) & (F.col("place") < F.col("_top") + F.col("size"))
+    return pairs.join(child, "child_id", "left").join(upper, "ancestor_id", "left").select(
+        "child_id", "ancestor_id",
+        F.coalesce((F.col("root_id") == F.col("_root")) & below, F.lit(False)).alias("is_ancestor"),
     )
 
 
@@ -232,7 +170,7 @@ def is_ancestor_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_root(groups: DataFrame) -> DataFrame:
-    return roots_and_depths(groups).select("id", "root_id")
+    return tree_labels(groups).select("id", "root_id")
 
 
 def group_root_job(spark: SparkSession, root: str) -> DataFrame:
@@ -240,7 +178,7 @@ def group_root_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_depth(groups: DataFrame, start: int = 0) -> DataFrame:
-    return roots_and_depths(groups).select(
+    return tree_labels(groups).select(
         "id", (F.col("depth") + F.lit(start)).cast("int").alias("depth")
     )
 
@@ -274,13 +212,17 @@ def subtree_products_job(spark: SparkSession, root: str) -> DataFrame:
     return subtree_products(t.product_group, t.product_product_group)
 
 
-def subtree_product_count(groups: DataFrame, membership: DataFrame, closure: DataFrame | None = None) -> DataFrame:
+def _members(membership: DataFrame) -> DataFrame:
+    """Each product of each group once, as items of :func:`subtree_totals`."""
+    return membership.select(
+        F.col("group_id").alias("id"), F.col("product_id").alias("item"), F.lit(1).cast("long").alias("product_count")
+    ).distinct()
+
+
+def subtree_product_count(groups: DataFrame, membership: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Number of distinct products in each group's subtree, 0 if none."""
-    counts = (
-        subtree_products(groups, membership, closure)
-        .groupBy("group_id")
-        .agg(F.count(F.lit(1)).alias("product_count"))
-    )
+    labels = tree_labels(groups) if labels is None else labels
+    counts = subtree_totals(labels, _members(membership), ["product_count"]).withColumnRenamed("id", "group_id")
     return (
         groups.select(F.col("id").alias("group_id"))
         .join(counts, "group_id", "left")
@@ -321,18 +263,12 @@ def _product_sales_totals(lines: DataFrame) -> DataFrame:
 def group_revenue(groups: DataFrame, membership: DataFrame, lines: DataFrame) -> DataFrame:
     """Products, units and revenue of each group's subtree.
 
-    Lines are reduced to one row per product before fanning out to groups.
+    Lines are reduced to one row per product before they meet its groups.
     """
-    sp = subtree_products(groups, membership)
-    per_group = (
-        sp.join(_product_sales_totals(lines), "product_id", "left")
-        .groupBy("group_id")
-        .agg(
-            F.count(F.lit(1)).alias("product_count"),
-            F.sum("units").alias("units"),
-            F.sum("revenue").alias("revenue"),
-        )
-    )
+    sold = _product_sales_totals(lines).withColumnRenamed("product_id", "item")
+    per_group = subtree_totals(
+        tree_labels(groups), _members(membership).join(sold, "item", "left"), ["product_count", "units", "revenue"]
+    ).withColumnRenamed("id", "group_id")
     return (
         groups.select(F.col("id").alias("group_id"))
         .join(per_group, "group_id", "left")
@@ -385,11 +321,8 @@ def root_group_monthly_revenue(
     Lines are reduced per (product, month) before joining the root's
     products, so a product in many trees is joined once per month.
     """
-    closure = ancestor_closure(groups)
-    roots = roots_from_closure(closure).filter(F.col("depth") == 0).select(
-        F.col("id").alias("group_id")
-    )
-    root_products = subtree_products(groups, membership, closure).join(roots, "group_id")
+    roots = tree_labels(groups).select(F.col("id").alias("group_id"), "root_id")
+    root_products = membership.join(roots, "group_id").select("root_id", "product_id").distinct()
     dated = notes.filter(F.col("order_date").isNotNull())
     per_product_month = (
         lines_with_notes(lines, dated, month_start("order_date").alias("month"))
@@ -398,7 +331,7 @@ def root_group_monthly_revenue(
     )
     return (
         root_products.join(per_product_month, "product_id")
-        .groupBy(F.col("group_id").alias("root_id"), "month")
+        .groupBy("root_id", "month")
         .agg(
             F.sum("units").cast("long").alias("units"),
             F.sum("revenue").cast(AMOUNT).alias("revenue"),
@@ -419,9 +352,8 @@ def group_summary(groups: DataFrame, membership: DataFrame, null_root: bool = Fa
     ``null_root=True`` reports ``root_id`` as NULL throughout, the literal
     behaviour of the original root lookup.
     """
-    closure = materialise(ancestor_closure(groups))
-    rd = roots_from_closure(closure)
-    counts = subtree_product_count(groups, membership, closure)
+    labels = tree_labels(groups)
+    counts = subtree_product_count(groups, membership, labels)
     parents = groups.select(
         F.col("id").alias("parent_group_id"), F.col("name").alias("parent_group_name")
     )
@@ -429,7 +361,7 @@ def group_summary(groups: DataFrame, membership: DataFrame, null_root: bool = Fa
     return (
         groups.select("id", F.col("name").alias("group_name"), "parent_group_id")
         .join(parents, "parent_group_id", "left")
-        .join(rd, "id")
+        .join(labels.select("id", "root_id", "depth"), "id")
         .join(counts.withColumnRenamed("group_id", "id"), "id")
         .select(
             "id", "group_name", "parent_group_name", root_col.alias("root_id"),
