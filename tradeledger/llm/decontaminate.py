@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tradeledger.llm.slots import slot_set
 from tradeledger.llm.tables import read_corpus
 from tradeledger.llm.words import Words, gram_hashes, sequence_keys, words_of
-from tradeledger.llm.workers import lean
-from tradeledger.session import materialise, ship_package
+from tradeledger.llm.workers import lean, prepare_workers
+from tradeledger.session import materialise
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 7
@@ -113,7 +113,7 @@ def benchmark_hits(
     ignored.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text")
 

@@ -20,8 +20,7 @@ from pyspark.sql.types import StructType
 
 from tradeledger.llm.tables import read_corpus
 from tradeledger.llm.words import texts_of
-from tradeledger.llm.workers import lean
-from tradeledger.session import ship_package
+from tradeledger.llm.workers import lean, prepare_workers
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
@@ -134,7 +133,7 @@ def learn_profiles(
     that many of them, chosen by a hash of the id. Only the profiles, one vector
     for each language, reach the driver.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.select(
         F.xxhash64(id_column).alias("h"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")
     ).filter("lang IS NOT NULL")
@@ -188,7 +187,7 @@ def identify_languages(
     at, all of it.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     new = StructType().add("lang_pred", "string").add("score", "double").add("has_letter", "boolean")
     names = [c for c in (columns or documents.columns) if c not in new.names]
     kept = [F.col("`" + c.replace("`", "``") + "`") for c in names]

@@ -22,8 +22,8 @@ from tradeledger.llm.components import class_groups, connected_components
 from tradeledger.llm.slots import slot_set
 from tradeledger.llm.tables import read_corpus
 from tradeledger.llm.words import mix, sequence_keys, text_grams, words_of
-from tradeledger.llm.workers import lean
-from tradeledger.session import materialise, ship_package
+from tradeledger.llm.workers import lean, prepare_workers
+from tradeledger.session import materialise
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -250,7 +250,7 @@ def ngram_jaccard_groups(
     are ignored.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     bands, rows = band_shape(threshold, recall)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 

@@ -20,8 +20,7 @@ from tradeledger.llm.blobs import partitions_for
 from tradeledger.llm.tables import read_corpus
 from tradeledger.llm.tokens import text_encoder, vocabulary_path
 from tradeledger.llm.words import texts_of
-from tradeledger.llm.workers import lean
-from tradeledger.session import ship_package
+from tradeledger.llm.workers import lean, prepare_workers
 
 SEQUENCE_TOKENS = 1024
 GROUP_TEXT_BYTES = 16 << 20
@@ -83,8 +82,8 @@ def _pack(vocabulary: str, capacity: int, end_id: int):
         doc, start, length = doc[order], start[order], length[order]
         sequence, offset = first_fit_decreasing(length, capacity)
         sequence = sequence + (TaskContext.get().partitionId() << 32)
-        for at in range(0, len(doc), 4096):
-            part = slice(at, at + 4096)
+        for at in range(0, len(doc), 1024):
+            part = slice(at, at + 1024)
             cut = [ids[d][4 * s : 4 * (s + n)] for d, s, n in zip(doc[part], start[part], length[part])]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -117,7 +116,7 @@ def pack_documents(
     by offset, are its contents without gaps. Every row of ``documents`` is
     packed, also those that repeat or lack an id; other columns are ignored.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     rows = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     total = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
     groups = partitions_for(total, group_text_bytes)

@@ -15,6 +15,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+from tradeledger.session import ship_package
+
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 Run = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -74,6 +80,17 @@ def end_task() -> None:
         _idle.start()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and get at most ``BATCH_ROWS`` rows at once.
+
+    Spark's own limit suits short rows. As many texts take tens of megabytes, held
+    several times over on their way. The setting stays with the session; a lower one is kept.
+    """
+    ship_package(spark)
+    if int(spark.conf.get(_BATCH_SETTING)) > BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def lean(run: Run) -> Run:
     """``run``, a function for ``mapInArrow``, that leaves no unused memory with its worker."""
 
