@@ -152,11 +152,13 @@ def test_lists_apply_as_they_stood(spark):
     day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
     entries = [("bad", "x.org", "add" if n % 20 == 0 else "remove", day(n)) for n in range(0, 4000, 10)]
     entries += [("ads", "y.org/ads", "add", day(5)), ("ads", None, "add", day(1)), ("bad", "x.org", "add", day(10))]
-    captures = [(n, "http://www.X.org/a", day(n)) for n in range(0, 4100, 7)]
+    # On a list since long before the clock's zero.
+    entries += [("old", "z.org", "add", dt.datetime(1900, 1, 1))]
+    captures = [(n, "http://www.X.org/a", day(n)) for n in range(0, 4100, 7)] + [(-5, "http://z.org", day(0))]
     captures += [(-1, "http://y.org/ads/1?q", day(9)), (-2, "http://y.org/adsense", day(9)), (-3, None, day(9)), (-4, "http://y.org/ads", None)]
     found = filter_captures(
         spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
         spark.createDataFrame(entries, "list string, key string, action string, at timestamp"),
     )
     expected = {n: ["bad"] if n % 20 < 10 and n < 3990 else [] for n in range(0, 4100, 7)}
-    assert {r.page_id: r.lists for r in found.collect()} == expected | {-1: ["ads"], -2: [], -3: [], -4: []}
+    assert {r.page_id: r.lists for r in found.collect()} == expected | {-1: ["ads"], -2: [], -3: [], -4: [], -5: ["old"]}

@@ -74,9 +74,11 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
     width = F.floor((F.col("last") - F.col("origin")) / F.col("slices")) + 1
     slice_of = lambda at: F.least(F.floor((at - F.col("origin")) / width), F.col("slices") - 1)
+    # An entry that still holds ends with the last slice: its own end is too far off to count with.
+    end = F.col("origin") + width * F.col("slices")
     sliced = (
         active.join(spans, "key")
-        .withColumn("slice", F.explode(F.sequence(slice_of(F.col("since")), slice_of(F.col("until") - 1))))
+        .withColumn("slice", F.explode(F.sequence(slice_of(F.col("since")), slice_of(F.least(F.col("until") - 1, end)))))
         .select("list", "key", "slice", "since", "until")
     )
 
