@@ -3,10 +3,15 @@
 import random
 
 import pytest
+from conftest import data_dir
 from pyspark.sql import functions as F
 
 from tradeledger.operators import hierarchy
+from tradeledger.operators.base import firm_spend_frame
+from tradeledger.operators.pricing import loyalty_price_for_pairs
 from tradeledger.operators.tree_labels import over_ranges, subtree_totals, tree_labels
+from tradeledger.plans.sqlfunctions import sql_scalar_functions_job
+from tradeledger.sources.tables import ShopTables
 
 GROUPS = "id long, name string, description string, parent_group_id long"
 
@@ -140,3 +145,20 @@ def test_totals_over_every_range(spark):
     ranges = spark.createDataFrame([(1, *s) for s in spans], "root_id long, begin long, end long")
     found = {(r.begin, r.end): r.worth for r in over_ranges(points, ranges, ["begin", "end"], ["worth"], F.sum).collect()}
     assert found == {(a, b): sum(3**p for p in range(a, b)) for a, b in spans}
+
+
+def test_sql_functions_equal_the_jobs(spark):
+    root = f"{data_dir()}/sf0.001"
+    t = ShopTables(spark, root)
+    found = {r.id: r for r in sql_scalar_functions_job(spark, root, for_firm=2).collect()}
+    summary = hierarchy.group_summary(t.product_group, t.product_product_group).collect()
+    assert {i: (r.root_id, r.depth, r.product_count) for i, r in found.items()} == {
+        r.id: (r.root_id, r.depth, r.product_count) for r in summary
+    }
+    assert all(r.parent_is_ancestor == (r.depth > 0) for r in found.values())
+    pairs = t.product.select(F.col("id").alias("product_id"), F.lit(2).cast("long").alias("firm_id"))
+    spend = firm_spend_frame(t.delivery_note, t.product_in_note)
+    prices = {r.product_id: r.price for r in loyalty_price_for_pairs(pairs, t.product, spend).collect()}
+    assert {r.first_product_id: r.first_price for r in found.values() if r.first_product_id} == {
+        r.first_product_id: prices[r.first_product_id] for r in found.values() if r.first_product_id
+    }

@@ -169,7 +169,7 @@ def test_loyalty_price_examples(spark):
 
 
 def test_sequence_rank_and_running_sums_split_exactly(spark, buckets):
-    rows = [(i * 3 + (i % 5), i % 4, (i * 37) % 11 - 5) for i in range(400)]
+    rows = [(i * 3 + (i % 5), i % 4 or None, (i * 37) % 11 - 5) for i in range(400)]
     df = spark.createDataFrame(rows, "seq long, k long, v long")
     ranged = base.in_order_buckets(df, "seq")
     assert ranged.select(base.BUCKET).distinct().count() == buckets
@@ -177,7 +177,7 @@ def test_sequence_rank_and_running_sums_split_exactly(spark, buckets):
     assert ranked == {s: i + 1 for i, s in enumerate(sorted(r[0] for r in rows))}
     sums = base.running(ranged, ["k"], "seq", {"before": F.col("v")}).collect()
     want = {}
-    for k in range(4):
+    for k in (None, 1, 2, 3):
         acc = 0
         for seq, kk, v in sorted(r for r in rows if r[1] == k):
             want[seq] = acc

@@ -144,6 +144,9 @@ def running(
         zero = F.lit(0).cast(b.schema[value[n]].dataType)
         return F.coalesce(before, zero) + F.coalesce(within, zero)
 
-    return b.join(carried, [*keys, BUCKET]).select(
+    # NULL is a key like any other.
+    carried = carried.withColumnsRenamed({k: f"_of_{k}" for k in [*keys, BUCKET]})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return b.join(carried, [*same, F.col(BUCKET) == F.col(f"_of_{BUCKET}")]).select(
         *df.columns, *[combined(n).alias(n) for n in values]
     )

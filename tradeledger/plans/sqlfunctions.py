@@ -194,14 +194,21 @@ def register_scalar_functions(spark: SparkSession, root: str) -> None:
         spark.sql(statement)
 
 
-def sql_scalar_functions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Register the scalar functions and use them over every product group."""
+def sql_scalar_functions_job(spark: SparkSession, root: str, for_firm: int = 1) -> DataFrame:
+    """Register the scalar functions and use them over every product group.
+
+    ``first_price`` is what ``for_firm`` pays for the group's product with the lowest id.
+    """
     register_scalar_functions(spark, root)
     return spark.sql(
-        """
+        f"""
+        WITH first_product AS (
+          SELECT group_id, min(product_id) AS product_id FROM shop_product_product_group GROUP BY group_id)
         SELECT g.id, group_root(g.id) AS root_id, group_depth(g.id, 0) AS depth,
                subtree_product_count(g.id) AS product_count,
-               is_ancestor(g.id, g.parent_group_id) AS parent_is_ancestor
-        FROM shop_product_group g
+               is_ancestor(g.id, g.parent_group_id) AS parent_is_ancestor,
+               f.product_id AS first_product_id,
+               loyalty_price(f.product_id, {int(for_firm)}) AS first_price
+        FROM shop_product_group g LEFT JOIN first_product f ON f.group_id = g.id
         """
     )
