@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tradeledger.operators import hierarchy
 from tradeledger.operators.base import firm_spend_frame
 from tradeledger.operators.pricing import loyalty_price_for_pairs
-from tradeledger.operators.tree_labels import over_ranges, subtree_totals, tree_labels
+from tradeledger.operators.tree_labels import over_ranges, subtree_top, subtree_totals, totals, tree_labels
 from tradeledger.plans.sqlfunctions import sql_scalar_functions_job
 from tradeledger.sources.tables import ShopTables
 
@@ -137,13 +137,17 @@ def test_labels_and_subtree_totals_of_a_random_forest(spark):
     totals = {r.id: r.worth for r in subtree_totals(labels, items, ["worth"]).collect()}
     held = {i: {item for node, item in members if i in above.get(node, [])} for i in parent}
     assert totals == {i: sum(2**item for item in items) for i, items in held.items() if items}
+    scored = items.withColumn("score", F.col("item") % 7)
+    best = {(r.id, r["rank"]): r.item for r in subtree_top(labels, scored, 3, "score").collect()}
+    ranked = {i: sorted(items, key=lambda item: (-(item % 7), item)) for i, items in held.items()}
+    assert best == {(i, n): item for i, items in ranked.items() for n, item in enumerate(items[:3], 1)}
 
 
 def test_totals_over_every_range(spark):
     points = spark.createDataFrame([(1, p, 3**p) for p in range(17)], "root_id long, place long, worth long")
     spans = [(a, b) for a in range(18) for b in range(a + 1, 18)]
     ranges = spark.createDataFrame([(1, *s) for s in spans], "root_id long, begin long, end long")
-    found = {(r.begin, r.end): r.worth for r in over_ranges(points, ranges, ["begin", "end"], ["worth"], F.sum).collect()}
+    found = {(r.begin, r.end): r.worth for r in over_ranges(points, ranges, ["begin", "end"], totals(F.sum, ["worth"])).collect()}
     assert found == {(a, b): sum(3**p for p in range(a, b)) for a, b in spans}
 
 

@@ -18,13 +18,13 @@ stays short however deep the forest is. Jobs that need a sound forest raise
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeledger.functions.money import zero_amount, sum_amount
 from tradeledger.functions.calendar import month_start
 from tradeledger.operators.base import lines_with_notes
-from tradeledger.operators.tree_labels import CycleError, parent_links, subtree_totals, tree_labels
+from tradeledger.operators.tree_labels import CycleError, parent_links, subtree_top, subtree_totals, tree_labels
 from tradeledger.session import materialise
 from tradeledger.sources.schemas import AMOUNT
 from tradeledger.sources.tables import ShopTables
@@ -291,20 +291,17 @@ def top_products_per_group(
 ) -> DataFrame:
     """The ``k`` highest-revenue products of each group's subtree, ranked.
 
-    The rank filter is planned as a group limit, which keeps ``k`` rows per
-    group inside each task before the shuffle, so a root holding most
-    products never sends them all to one task.
+    Groups pass their ``k`` best products up the tree (see :func:`subtree_top`), so no
+    product meets all the groups above it.
     """
-    sp = subtree_products(groups, membership)
-    revenue = lines.groupBy("product_id").agg(sum_amount().alias("revenue"))
-    scored = sp.join(revenue, "product_id", "left").withColumn(
+    revenue = lines.groupBy(F.col("product_id").alias("item")).agg(sum_amount().alias("revenue"))
+    members = membership.select(F.col("group_id").alias("id"), F.col("product_id").alias("item")).distinct()
+    scored = members.join(revenue, "item", "left").withColumn(
         "revenue", F.coalesce("revenue", zero_amount()).cast(AMOUNT)
     )
-    w = Window.partitionBy("group_id").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select("group_id", F.col("rank").cast("int").alias("rank"), "product_id", "revenue")
+    return subtree_top(tree_labels(groups), scored, k, "revenue").select(
+        F.col("id").alias("group_id"), F.col("rank").cast("int").alias("rank"),
+        F.col("item").alias("product_id"), "revenue",
     )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeledger.functions.calendar import as_date, calendar_age, in_year
@@ -226,8 +226,15 @@ def firm_debts_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 # firm rankings
 
 
-def _firm_product_totals(notes: DataFrame, lines: DataFrame) -> DataFrame:
-    """``firm_id, product_id, lines, units, revenue`` over lines of known notes."""
+def _purchases(notes: DataFrame, lines: DataFrame, product: DataFrame) -> DataFrame:
+    """``firm_id, product_id, known, product_name, lines, units, revenue`` over lines of existing notes.
+
+    ``known`` tells whether the product exists. Lines are counted per firm and
+    product before they meet the catalogue.
+    """
+    p = product.select(
+        F.col("id").alias("product_id"), F.col("name").alias("product_name"), F.lit(True).alias("known")
+    )
     return (
         lines_with_notes(lines, notes, "firm_id")
         .groupBy("firm_id", "product_id")
@@ -236,23 +243,34 @@ def _firm_product_totals(notes: DataFrame, lines: DataFrame) -> DataFrame:
             F.sum("count").alias("units"),
             sum_amount().alias("revenue"),
         )
+        .join(p, "product_id", "left")
+        .withColumn("known", F.coalesce("known", F.lit(False)))
     )
 
 
-def _firm_headline(firm: DataFrame, notes: DataFrame, fp: DataFrame) -> DataFrame:
-    """``id, name, total_notes, total_bought`` for every firm."""
+def _best(measure: str) -> Column:
+    """The existing product with the most of ``measure``, ties to the lowest id, as a sortable struct."""
+    order = F.struct((-F.col(measure)).alias("score"), F.lit(False).alias("none"), "product_id", "product_name")
+    return F.min(F.when(F.col("known"), order))
+
+
+def _ranking(
+    firm: DataFrame, notes: DataFrame, per_firm: DataFrame, popular: Column, top_revenue: Column
+) -> DataFrame:
+    """Every firm with its notes, its spend and the two picks made from ``per_firm``."""
     note_counts = notes.groupBy("firm_id").agg(F.count(F.lit(1)).alias("total_notes"))
-    bought = fp.groupBy("firm_id").agg(F.sum("revenue").cast(AMOUNT).alias("total_bought"))
-    f = firm.select("id", "name")
     return (
-        f.join(note_counts, f["id"] == note_counts["firm_id"], "left")
-        .drop("firm_id")
-        .join(bought, f["id"] == bought["firm_id"], "left")
+        firm.select(F.col("id").alias("firm_id"), "name")
+        .join(note_counts, "firm_id", "left")
+        .join(per_firm, "firm_id", "left")
         .select(
-            "id", "name",
+            F.col("firm_id").alias("id"), "name",
             F.coalesce("total_notes", F.lit(0)).cast("long").alias("total_notes"),
-            zero_if_null("total_bought").alias("total_bought"),
+            zero_if_null("total_bought").cast(AMOUNT).alias("total_bought"),
+            popular["product_name"].alias("most_popular_product"),
+            top_revenue["product_name"].alias("top_revenue_product"),
         )
+        .filter(F.col("total_bought") >= 0)
     )
 
 
@@ -262,31 +280,14 @@ def firm_ranking_by_lines(
     """Per firm: notes, spend, the product on most of its lines, the top earner.
 
     Only lines naming an existing product compete; ties go to the lowest
-    product id. Firms with negative spend are left out.
+    product id. Firms with negative spend are left out. The lines are read
+    once: one aggregate per firm yields its spend and both picks.
     """
-    fp = _firm_product_totals(notes, lines)
-    p = product.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    picks = (
-        fp.join(p, "product_id")
-        .groupBy("firm_id")
-        .agg(
-            F.min_by("product_name", F.struct(-F.col("lines"), F.col("product_id"))).alias(
-                "most_popular_product"
-            ),
-            F.min_by("product_name", F.struct(-F.col("revenue"), F.col("product_id"))).alias(
-                "top_revenue_product"
-            ),
-        )
-    )
-    head = _firm_headline(firm, notes, fp)
-    return (
-        head.join(picks, head["id"] == picks["firm_id"], "left")
-        .filter(F.col("total_bought") >= 0)
-        .select(
-            "id", "name", "total_notes", "total_bought",
-            "most_popular_product", "top_revenue_product",
-        )
+    per_firm = _purchases(notes, lines, product).groupBy("firm_id").agg(
+        F.sum("revenue").alias("total_bought"),
+        _best("lines").alias("popular"), _best("revenue").alias("earner"),
     )
+    return _ranking(firm, notes, per_firm, F.col("popular"), F.col("earner"))
 
 
 def firm_ranking_by_lines_job(spark: SparkSession, root: str) -> DataFrame:
@@ -304,61 +305,29 @@ def firm_ranking_by_units(
     product; it scores the sums of those unknown-product lines (or 0), loses
     ties to every product and is reported as NULL.
     """
-    fp = _firm_product_totals(notes, lines)
-    p = product.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    known = fp.join(p, "product_id").select(
-        "firm_id", "product_id", "product_name", "units", "revenue",
-        F.lit(False).alias("no_product"),
+    unknown = lambda measure: F.sum(F.when(~F.col("known"), F.col(measure)))
+    bought = _purchases(notes, lines, product).groupBy("firm_id").agg(
+        F.sum("revenue").alias("total_bought"),
+        _best("units").alias("popular"), _best("revenue").alias("earner"),
+        F.max(~F.col("known")).alias("has_unknown"),
+        unknown("units").alias("unknown_units"), unknown("revenue").alias("unknown_revenue"),
     )
-    unknown = (
-        fp.join(p, "product_id", "left_anti")
-        .groupBy("firm_id")
-        .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
-    )
-    empty_note_firms = (
+    # Read apart, by note id only: a join that keeps notes without lines could not split a huge note.
+    empty = (
         notes.select(F.col("id").alias("note_id"), "firm_id")
-        .join(lines.select("note_id"), "note_id", "left_anti")
-        .select("firm_id")
-        .distinct()
-    )
-    noteless_firms = firm.select(F.col("id").alias("firm_id")).join(
-        notes.select("firm_id"), "firm_id", "left_anti"
-    )
-    no_product = (
-        unknown.unionByName(
-            empty_note_firms.unionByName(noteless_firms)
-            .withColumn("units", F.lit(None).cast("long"))
-            .withColumn("revenue", F.lit(None).cast(fp.schema["revenue"].dataType))
-        )
-        .groupBy("firm_id")
-        .agg(
-            F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
-            F.coalesce(F.sum("revenue"), zero_amount()).alias("revenue"),
-        )
-        .select(
-            "firm_id", F.lit(None).cast("long").alias("product_id"),
-            F.lit(None).cast("string").alias("product_name"),
-            "units", "revenue", F.lit(True).alias("no_product"),
-        )
-    )
-    candidates = known.withColumn("units", F.col("units").cast("long")).unionByName(no_product)
-    picks = candidates.groupBy("firm_id").agg(
-        F.min_by(
-            "product_name", F.struct(-F.col("units"), F.col("no_product"), F.col("product_id"))
-        ).alias("most_popular_product"),
-        F.min_by(
-            "product_name", F.struct(-F.col("revenue"), F.col("no_product"), F.col("product_id"))
-        ).alias("top_revenue_product"),
-    )
-    head = _firm_headline(firm, notes, fp)
-    return (
-        head.join(picks, head["id"] == picks["firm_id"], "left")
-        .filter(F.col("total_bought") >= 0)
-        .select(
-            "id", "name", "total_notes", "total_bought",
-            "most_popular_product", "top_revenue_product",
-        )
+        .join(lines.select("note_id").distinct(), "note_id", "left_anti")
+        .select("firm_id").distinct()
+        .withColumn("has_empty", F.lit(True))
     )
+    per_firm = bought.join(empty, "firm_id", "full")
+
+    def pick(best: str, score: str) -> Column:
+        kind = per_firm.schema[best].dataType
+        nothing = F.struct(-F.coalesce(score, F.lit(0)), F.lit(True), F.lit(None), F.lit(None)).cast(kind)
+        competes = F.coalesce("has_unknown", F.lit(False)) | F.coalesce("has_empty", F.lit(False))
+        return F.array_min(F.array(F.col(best), F.when(competes, nothing)))
+
+    return _ranking(firm, notes, per_firm, pick("popular", "unknown_units"), pick("earner", "unknown_revenue"))
 
 
 def firm_ranking_by_units_job(spark: SparkSession, root: str) -> DataFrame:

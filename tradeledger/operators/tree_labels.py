@@ -100,25 +100,33 @@ def tree_labels(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_
     )
 
 
+def totals(aggregate: Callable[[str], Column], values: list[str]) -> Callable[[DataFrame, list[str]], DataFrame]:
+    """Combines rows by an aggregate of each value: sum, min or max."""
+    return lambda rows, keys: rows.groupBy(*keys).agg(*[aggregate(v).alias(v) for v in values])
+
+
+def subtrees(labels: DataFrame) -> DataFrame:
+    """``id, root_id, begin, end``: the places of each node's subtree."""
+    return labels.select("id", "root_id", F.col("place").alias("begin"), (F.col("place") + F.col("size")).alias("end"))
+
+
 def over_ranges(
-    points: DataFrame, ranges: DataFrame, keys: list[str], values: list[str], aggregate: Callable[[str], Column]
+    points: DataFrame, ranges: DataFrame, keys: list[str], combine: Callable[[DataFrame, list[str]], DataFrame]
 ) -> DataFrame:
-    """``keys`` and the aggregated ``values`` of the points whose place lies in each range.
+    """``keys`` and what ``combine`` makes of the points whose place lies in each range.
 
-    ``points``: ``root_id, place`` and ``values``. ``ranges``: ``keys``, ``root_id``, ``begin`` and
-    ``end`` (exclusive). ``aggregate`` must give the same from parts as from the
-    whole (sum, min, max). Ranges without points are left out.
+    ``points``: ``root_id, place`` and values. ``ranges``: ``keys``, ``root_id``, ``begin`` and
+    ``end`` (exclusive). ``combine(rows, keys)`` reduces the values of each key and must give
+    the same from parts as from the whole (see :func:`totals`). Ranges without points are left out.
 
     Places are joined in blocks of 1, 2, 4 and so on, of which a range needs two of each
     size at most, so no range is ever spread out into its places.
     """
     longest = ranges.agg(F.max(F.col("end") - F.col("begin"))).first()[0] or 1
     levels = F.sequence(F.lit(0), F.lit(longest.bit_length()))
-    totals = [aggregate(v).alias(v) for v in values]
-    blocks = (
-        points.withColumn("level", F.explode(levels))
-        .groupBy("root_id", "level", F.expr("shiftright(place, level)").alias("block"))
-        .agg(*totals)
+    leveled = points.withColumn("level", F.explode(levels))
+    blocks = combine(
+        leveled.withColumn("block", F.expr("shiftright(place, level)")).drop("place"), ["root_id", "level", "block"]
     )
 
     def ends(level: Column) -> Column:
@@ -134,11 +142,8 @@ def over_ranges(
     wanted = ranges.select(*keys, "root_id", F.explode(covering).alias("b")).select(
         *[F.col(k).alias(f"_{k}") for k in keys], "root_id", "b.*"
     )
-    return (
-        wanted.join(blocks, ["root_id", "level", "block"])
-        .groupBy(*[F.col(f"_{k}").alias(k) for k in keys])
-        .agg(*totals)
-    )
+    found = wanted.join(blocks, ["root_id", "level", "block"]).drop("root_id", "level", "block")
+    return combine(found.withColumnsRenamed({f"_{k}": k for k in keys}), keys)
 
 
 def subtree_totals(labels: DataFrame, members: DataFrame, values: list[str]) -> DataFrame:
@@ -155,15 +160,31 @@ def subtree_totals(labels: DataFrame, members: DataFrame, values: list[str]) ->
     held = members.join(labels.select("id", "root_id", "place"), "id")
     previous = F.lag("place").over(Window.partitionBy("item", "root_id").orderBy("place"))
     held = materialise(held.withColumn("begin", previous + 1).withColumn("end", F.col("place") + 1))
-    total = lambda rows, *keys: rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-    twice = materialise(total(held.filter("begin IS NOT NULL"), "root_id", "begin", "end"))
+    total = totals(F.sum, values)
+    twice = materialise(total(held.filter("begin IS NOT NULL"), ["root_id", "begin", "end"]))
     # Of the nodes from one neighbour to the next, the highest hangs right below the meeting point.
     span = ["root_id", "begin", "end"]
     highest = labels.select("root_id", "place", F.struct("depth", "parent_id").alias("highest"))
-    meeting = over_ranges(highest, twice, span, ["highest"], F.min)
+    meeting = over_ranges(highest, twice, span, totals(F.min, ["highest"]))
     off = twice.join(meeting, span).select(
         F.col("highest.parent_id").alias("id"), *[(-F.col(v)).alias(v) for v in values]
     )
-    own = total(total(held, "id").unionByName(off), "id").join(labels.select("id", "root_id", "place"), "id")
-    subtrees = labels.select("id", "root_id", F.col("place").alias("begin"), (F.col("place") + F.col("size")).alias("end"))
-    return over_ranges(own, subtrees, ["id"], values, F.sum)
+    own = total(total(held, ["id"]).unionByName(off), ["id"]).join(labels.select("id", "root_id", "place"), "id")
+    return over_ranges(own, subtrees(labels), ["id"], total)
+
+
+def subtree_top(labels: DataFrame, members: DataFrame, k: int, score: str) -> DataFrame:
+    """``id, item, score, rank``: the ``k`` distinct items with the highest score in each node's subtree.
+
+    ``members``: ``id, item, score``; an item's score is the same in every node. Ties go to
+    the lowest item. A subtree's best are among the best of its parts, so each node hands on
+    ``k`` items at most, however many lie below it.
+    """
+    def best(rows: DataFrame, keys: list[str]) -> DataFrame:
+        # Copies of an item share a rank, so they never push another one out.
+        order = Window.partitionBy(*keys).orderBy(F.col(score).desc(), "item")
+        ranked = rows.select(*keys, "item", score).withColumn("rank", F.dense_rank().over(order))
+        return ranked.filter(F.col("rank") <= k).distinct()
+
+    own = best(members, ["id"]).join(labels.select("id", "root_id", "place"), "id")
+    return over_ranges(own.drop("id", "rank"), subtrees(labels), ["id"], best)
