@@ -9,6 +9,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from tradeledger.operators import approx, classify, sales
+from tradeledger.operators.key_bitmaps import missing_keys, with_missing_flag
 from tradeledger.plans import groups, loading, notes
 from tradeledger.session import scratch_path
 from tradeledger.sources.tables import ShopTables
@@ -153,3 +154,13 @@ def test_top_firms_ties_go_to_lower_id(spark):
     )
     got = [(r["rank"], r.firm_id) for r in sales.top_firms_by_spend(firm, dn, lines, k=2).orderBy("rank").collect()]
     assert got == [(1, 3), (2, 1)]
+
+
+def test_missing_keys_are_found_bit_by_bit(spark):
+    """Negative ids, the ends of a range of 64, ids used by many rows and nulls."""
+    parent = spark.createDataFrame([(i,) for i in (-65, -1, 0, 63, 64, 2**40)], "id long")
+    named = [-65, -64, -1, 0, 1, 62, 63, 63, 64, 65, 2**40, 2**40 + 1, None] + [127] * 50
+    child = spark.createDataFrame([(i,) for i in named], "ref long")
+    missing = missing_keys({"p": parent, "c": child}, (("c", "ref", "p", "id"),))
+    flagged = with_missing_flag(child, missing, "c", "ref", "broken").filter("broken").collect()
+    assert sorted(r.ref for r in flagged) == sorted([-64, 1, 62, 65, 2**40 + 1] + [127] * 50)

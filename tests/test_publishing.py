@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from tradeledger.operators.base import firm_spend_frame
 from tradeledger.plans import groups, notes
-from tradeledger.sources.sinks import CurrentTables, read_added
+from tradeledger.plans.spend import firm_spend_of, spend_totals
+from tradeledger.sources.sinks import CurrentTables, publish_version, read_added
 from tradeledger.sources.tables import ShopTables
 
 
@@ -41,3 +43,26 @@ def test_moved_groups_are_published(spark, data_root, tmp_path):
     moved = {r.id for r in groups.reparent_groups_job(spark, root, 1, [2, 3], out).filter("moved").collect()}
     tree = {r.id: r.parent_group_id for r in CurrentTables(spark, root, out).product_group.collect()}
     assert moved and all(tree[i] == 1 for i in moved)
+
+
+def test_spend_is_carried_from_version_to_version(spark, data_root, tmp_path):
+    """Totals equal a full sum after each run, yet older lines are not read for them again."""
+    root, out = f"{data_root}/sf0.001", str(tmp_path / "out")
+    t = CurrentTables(spark, root, out)
+    requests = t.note_request
+
+    def reads_stored_lines():
+        totals = spend_totals(t)
+        full = {r.firm_id: r.spend for r in firm_spend_frame(t.delivery_note, t.product_in_note).collect()}
+        assert {r.firm_id: r.spend for r in firm_spend_of(totals).collect()} == full
+        return any(path.endswith("/sf0.001/product_in_note.parquet") for path in totals.inputFiles())
+
+    assert reads_stored_lines()
+    notes.post_requests(spark, root, out, requests.filter("request_seq % 2 = 0"))
+    assert not reads_stored_lines()
+    notes.price_new_lines_job(spark, root, out)
+    assert not reads_stored_lines()
+    # A line table written anew makes the stored totals void.
+    publish_version(spark, {"product_in_note": t.product_in_note.limit(50)}, out)
+    full = firm_spend_frame(t.delivery_note, t.product_in_note)
+    assert sorted(firm_spend_of(spend_totals(t)).collect()) == sorted(full.collect())

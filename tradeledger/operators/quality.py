@@ -1,9 +1,9 @@
 """Constraint checks of the shop's schema, run as data-quality jobs.
 
 Parquet keeps no keys, NOT NULL or CHECK rules, so each rule of the schema is
-a query returning its violations. Every check is one aggregate per table (or
-one anti join per reference); checks of all tables are unioned lazily and run
-as one Spark job.
+a query returning its violations. Every check is one aggregate per table;
+references of all tables are checked together through bitmaps of their keys. Checks
+of all tables are unioned lazily and run as one Spark job.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeledger.operators.key_bitmaps import missing_keys, with_missing_flag
 from tradeledger.sources.schemas import (
     LENGTH_CHECKED_TABLES,
     MAX_STRING_LENGTH,
@@ -80,28 +81,17 @@ def unique_violations_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose non-NULL reference names no parent key, per reference.
+    """Number of rows whose non-NULL reference names no parent key, per reference.
 
-    Rows are counted per key before the join, so a popular key moves one row per task.
+    The keys that are missing are found first (see :mod:`tradeledger.operators.key_bitmaps`).
     """
-    frames = []
-    for child, column, parent, key in REFERENCES:
-        keys = tables[parent].select(F.col(key).alias("_key")).distinct()
-        frames.append(
-            tables[child]
-            .select(F.col(column).alias("_key"))
-            .filter(F.col("_key").isNotNull())
-            .groupBy("_key")
-            .agg(F.count(F.lit(1)).alias("_rows"))
-            .join(keys, "_key", "left_anti")
-            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations"))
-            .select(
-                F.lit(child).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                "violations",
-            )
-        )
-    return _union(frames)
+    missing = missing_keys(tables, REFERENCES)
+    return _union([
+        with_missing_flag(tables[child].select(column), missing, child, column, "_broken")
+        .agg(F.count_if("_broken").alias("violations"))
+        .select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "violations")
+        for child, column, _, _ in REFERENCES
+    ])
 
 
 def foreign_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
@@ -157,6 +147,7 @@ def flag_rule_breaks(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     key value), ``foreign_key:<col>`` (a non-NULL reference with no key in the
     parent table as read), ``check:price`` and ``length:<col>``.
     """
+    missing = missing_keys(tables, REFERENCES)
     flagged: dict[str, DataFrame] = {}
     for table in STORED_TABLES:
         df = tables[table]
@@ -175,14 +166,11 @@ def flag_rule_breaks(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             )
             df = df.join(repeated, c, "left")
             rules.append(F.when(F.col(f"_dup_{c}"), F.lit(f"unique:{c}")))
-        for child, c, parent, key in REFERENCES:
+        for child, c, _, _ in REFERENCES:
             if child != table:
                 continue
-            keys = tables[parent].select(F.col(key).alias(c)).distinct().withColumn(f"_fk_{c}", F.lit(True))
-            df = df.join(keys, c, "left")
-            rules.append(
-                F.when(F.col(c).isNotNull() & F.col(f"_fk_{c}").isNull(), F.lit(f"foreign_key:{c}"))
-            )
+            df = with_missing_flag(df, missing, table, c, f"_fk_{c}")
+            rules.append(F.when(F.col(f"_fk_{c}"), F.lit(f"foreign_key:{c}")))
         if table == "product":
             rules.append(F.when(F.col("price") <= 0, F.lit("check:price")))
         if table in LENGTH_CHECKED_TABLES:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeledger.operators.quality import flag_rule_breaks
-from tradeledger.session import scratch_path
+from tradeledger.session import materialise, scratch_path
 from tradeledger.sources.schemas import STORED_TABLES
 from tradeledger.sources.sinks import publish_version
 from tradeledger.sources.tables import ShopTables
@@ -34,7 +34,9 @@ def load_shop_tables(
     Summary: ``table_name, rows_read, rows_quarantined, rows_loaded``.
     """
     t = ShopTables(spark, root)
-    flagged = flag_rule_breaks({name: t.read(name) for name in STORED_TABLES})
+    checked = flag_rule_breaks({name: t.read(name) for name in STORED_TABLES})
+    # Stored once: clean and broken rows are both taken from here.
+    flagged = {name: materialise(df) for name, df in checked.items()}
     if strict:
         broken = reduce(
             lambda a, b: a.unionByName(b),

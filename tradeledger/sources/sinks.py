@@ -74,6 +74,12 @@ def published_versions(spark: SparkSession, out_root: str) -> list[str]:
     return sorted(found)
 
 
+def _tables_of(spark: SparkSession, version: str) -> set[str]:
+    """Names of what a version holds, such as ``firm`` or ``firm.added``."""
+    fs, p = _fs(spark, version)
+    return {status.getPath().getName().removesuffix(".parquet") for status in fs.listStatus(p)}
+
+
 def read_added(spark: SparkSession, out_root: str, name: str, schema) -> DataFrame:
     """All rows that published versions added to ``name``; none if there are no versions."""
     paths = [table_path(v, f"{name}.added") for v in published_versions(spark, out_root)]
@@ -103,16 +109,39 @@ class CurrentTables(ShopTables):
         super().__init__(spark, root)
         self.out_root = out_root
 
+    def added_since(
+        self, mark: str, mark_schema: str, names: tuple[str, ...]
+    ) -> tuple[DataFrame, dict[str, DataFrame]] | None:
+        """The last published table ``mark``, and the rows added to ``names`` from its version on.
+
+        None if there is no such table, or if one of ``names`` was since changed otherwise.
+        """
+        paths: dict[str, list[str]] = {name: [] for name in names}
+        for version in reversed(published_versions(self.spark, self.out_root)):
+            tables = _tables_of(self.spark, version)
+            if any(name in tables or f"{name}.keyed" in tables for name in names):
+                return None
+            for name in names:
+                if f"{name}.added" in tables:
+                    paths[name].append(table_path(version, f"{name}.added"))
+            if mark in tables:
+                read = lambda schema, found: (
+                    self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
+                )
+                marked = read(mark_schema, [table_path(version, mark)])
+                return marked, {name: read(SCHEMAS[name], found) for name, found in paths.items()}
+        return None
+
     def read(self, name: str) -> DataFrame:
         paths, keyed = [], []
         for version in reversed(published_versions(self.spark, self.out_root)):
-            added, whole = table_path(version, f"{name}.added"), table_path(version, name)
-            if path_exists(self.spark, added):
-                paths.append(added)
-            if path_exists(self.spark, table_path(version, f"{name}.keyed")):
+            tables = _tables_of(self.spark, version)
+            if f"{name}.added" in tables:
+                paths.append(table_path(version, f"{name}.added"))
+            if f"{name}.keyed" in tables:
                 keyed.append(table_path(version, f"{name}.keyed"))
-            if path_exists(self.spark, whole):
-                paths.append(whole)
+            if name in tables:
+                paths.append(table_path(version, name))
                 break
         else:
             paths.append(table_path(self.root, name))
