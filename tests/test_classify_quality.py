@@ -164,3 +164,13 @@ def test_missing_keys_are_found_bit_by_bit(spark):
     missing = missing_keys({"p": parent, "c": child}, (("c", "ref", "p", "id"),))
     flagged = with_missing_flag(child, missing, "c", "ref", "broken").filter("broken").collect()
     assert sorted(r.ref for r in flagged) == sorted([-64, 1, 62, 65, 2**40 + 1] + [127] * 50)
+
+
+def test_anchor_is_the_rarest_piece_of_a_group_name(spark):
+    named = spark.createDataFrame([(i, f"garden hose {i}") for i in range(30)] + [(99, "garden fork")], "id long, name string")
+    groups = spark.createDataFrame([(1, "garden fork"), (2, "garden%99"), (3, "no"), (4, "%_")], "id long, name string")
+    anchors = {r.group_id: (r.gram, r.names) for r in classify.rarest_anchors(named, classify._group_patterns(groups)).collect()}
+    assert anchors[1][1] == 1 and anchors[3] == ("no", 0) and 4 not in anchors
+    assert _classify(spark, [tuple(r) for r in named.collect()], [tuple(r) for r in groups.collect()]) == {
+        (99, 1), *[(i, 4) for i in [*range(30), 99]]
+    }

@@ -52,11 +52,17 @@ def literal_text(name: Column) -> Column:
     return F.array_join(chars, "")
 
 
-def longest_literal_run(name: Column) -> Column:
-    """Longest stretch of characters every match must contain verbatim."""
-    runs = F.split(literal_text(name), _GAP)
-    ranked = F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("run")))
-    return F.array_max(ranked)["run"]
+def literal_runs(name: Column) -> Column:
+    """The stretches of characters that every match must contain verbatim."""
+    return F.split(literal_text(name), _GAP)
+
+
+def substrings(text: Column, length: Column) -> Column:
+    """All substrings of one length above 0, in order; none if the text is shorter."""
+    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
+    return F.when(F.length(text) >= length, F.transform(starts, lambda i: F.substring(text, i, length))).otherwise(
+        F.array().cast("array<string>")
+    )
 
 
 def underscore_count(name: Column) -> Column:

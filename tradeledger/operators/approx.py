@@ -8,6 +8,8 @@ sketches, not rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ REACH_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 # Products whose share of all line rows reaches this are reported.
 TOP_SHARE = 0.01
+# Products a sketch keeps count of: estimates are off by at most about 3.5 / TRACKED_PRODUCTS
+# of all rows, less than a hundredth of the count of a product with a share of 1 %.
+TRACKED_PRODUCTS = 100_000
 
 
 def approx_firm_product_reach(notes: DataFrame, lines: DataFrame) -> DataFrame:
@@ -60,15 +65,18 @@ def approx_note_amount_quantiles_job(spark: SparkSession, root: str) -> DataFram
 
 
 def approx_top_products(lines: DataFrame, share: float = TOP_SHARE) -> DataFrame:
-    """Products on at least ``share`` of all line rows, with their line counts.
+    """Products on at least ``share`` of all line rows, with their estimated line counts.
 
-    Per-product counters are combined map-side, so the shuffle moves at most
-    one row per product and task; the total is a scalar subquery.
+    One pass: each task keeps a frequent-items sketch of bounded size and counts its
+    rows. Lines without a product count towards the total only.
     """
-    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = lines.agg(F.count(F.lit(1))).scalar()
-    return per_product.filter(F.col("lines") >= total * F.lit(share)).select(
-        "product_id", "lines"
+    wanted = math.ceil(1 / share)
+    top = F.call_function("approx_top_k", F.col("product_id"), F.lit(wanted), F.lit(TRACKED_PRODUCTS))
+    found = lines.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return (
+        found.select("total", F.inline("top"))
+        .filter(F.col("item").isNotNull() & (F.col("count") >= F.col("total") * share))
+        .select(F.col("item").alias("product_id"), F.col("count").alias("lines"))
     )
 
 

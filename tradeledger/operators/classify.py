@@ -4,13 +4,14 @@ A group matches a product when the product's name contains the group's name
 read as a LIKE pattern (see :mod:`tradeledger.functions.patterns`).
 
 Matching every product against every group would be a nested-loop join over
-all pairs. Instead each group picks an *anchor*: up to ``ANCHOR_LEN``
-characters of the longest literal stretch of its pattern, text that every
-matching product name contains verbatim. Products emit each distinct
-substring of their whole name of the anchor lengths in use; an equi-join on
-the anchor yields candidate pairs, and the real LIKE decides. Groups made only
-of wildcards match by name length alone and are joined on a capped length
-bucket. Both joins are ordinary shuffle (or adaptive broadcast) equi-joins.
+all pairs. Instead each group picks an *anchor*: ``ANCHOR_LEN`` characters (or
+all there are) of a literal stretch of its pattern, which every matching product
+name contains verbatim. Of all such pieces it takes the one that the fewest product
+names contain, so a word shared by half the catalogue yields no candidates.
+Products emit each distinct substring of their whole name of the anchor lengths in
+use; an equi-join on the anchor yields candidate pairs, and the real LIKE decides.
+Groups made only of wildcards match by name length alone and are joined on a capped
+length bucket. Both joins are ordinary shuffle (or adaptive broadcast) equi-joins.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions.patterns import (
     contains_pattern,
-    longest_literal_run,
+    literal_runs,
+    substrings,
     underscore_count,
 )
+from tradeledger.session import materialise
 from tradeledger.sources.tables import ShopTables
 
 ANCHOR_LEN = 3
@@ -30,55 +33,64 @@ ANCHOR_LEN = 3
 LENGTH_BUCKET_CAP = 256
 
 
-def _substrings_of_length(k: int):
-    return lambda i: F.substring(F.col("name"), i, k)
-
-
 def _name_grams(products: DataFrame, lengths: list[int]) -> DataFrame:
     """``product_id, name, gram``: distinct substrings of the given lengths."""
-    n = F.length("name")
-    grams = [
-        F.when(
-            n >= k,
-            F.transform(F.sequence(F.lit(1), n - k + 1), _substrings_of_length(k)),
-        ).otherwise(F.array().cast("array<string>"))
-        for k in lengths
-    ]
-    return products.select(
-        F.col("id").alias("product_id"),
-        "name",
-        F.explode(F.array_distinct(F.concat(*grams))).alias("gram"),
-    )
+    grams = F.concat(*[substrings(F.col("name"), F.lit(k)) for k in lengths])
+    return products.select(F.col("id").alias("product_id"), "name", F.explode(F.array_distinct(grams)).alias("gram"))
 
 
 def _group_patterns(groups: DataFrame) -> DataFrame:
-    run = longest_literal_run(F.col("name"))
+    """``group_id, pattern, runs, anchor_len, min_len``; ``anchor_len`` is 0 for names of wildcards only."""
+    runs = literal_runs(F.col("name"))
+    longest = F.array_max(F.transform(runs, F.length))
     return groups.filter(F.col("name").isNotNull()).select(
         F.col("id").alias("group_id"),
         contains_pattern(F.col("name")).alias("pattern"),
-        F.substring(run, 1, ANCHOR_LEN).alias("anchor"),
+        runs.alias("runs"),
+        F.least(longest, F.lit(ANCHOR_LEN)).alias("anchor_len"),
         underscore_count(F.col("name")).alias("min_len"),
     )
 
 
+def rarest_anchors(named: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``group_id, pattern, gram, names``: each group's piece that the fewest product names contain.
+
+    Ties go to the first in text order. The result is stored, so that joins know its size.
+    """
+    pieces = F.flatten(F.transform("runs", lambda run: substrings(run, F.col("anchor_len"))))
+    grams = materialise(
+        patterns.filter("anchor_len > 0").select("group_id", "pattern", F.explode(F.array_distinct(pieces)).alias("gram"))
+    )
+    counts = (
+        _name_grams(named, _lengths(grams))
+        .join(grams.select("gram").distinct(), "gram", "left_semi")
+        .groupBy("gram")
+        .agg(F.count(F.lit(1)).alias("names"))
+    )
+    rarity = F.struct(F.coalesce("names", F.lit(0)).alias("names"), "gram")
+    rarest = grams.join(counts, "gram", "left").groupBy("group_id", "pattern").agg(F.min(rarity).alias("r"))
+    return materialise(rarest.select("group_id", "pattern", "r.gram", "r.names"))
+
+
+def _lengths(grams: DataFrame) -> list[int]:
+    """The lengths in use, at most ``ANCHOR_LEN`` of them: products emit only grams of these."""
+    return sorted(r.n for r in grams.select(F.length("gram").alias("n")).distinct().collect()) or [ANCHOR_LEN]
+
+
 def classify_products(products: DataFrame, groups: DataFrame) -> DataFrame:
     """``product_id, group_id`` for every product and every group it matches."""
     pats = _group_patterns(groups)
     named = products.filter(F.col("name").isNotNull()).select("id", "name")
 
-    anchored = pats.filter(F.length("anchor") > 0)
-    # At most ANCHOR_LEN distinct values: products emit only grams of these lengths.
-    lengths = sorted(
-        r["n"] for r in anchored.select(F.length("anchor").alias("n")).distinct().collect()
-    ) or [ANCHOR_LEN]
+    anchors = rarest_anchors(named, pats).filter("names > 0")
     by_anchor = (
-        _name_grams(named, lengths)
-        .join(anchored.withColumnRenamed("anchor", "gram"), "gram")
+        _name_grams(named, _lengths(anchors))
+        .join(anchors, "gram")
         .filter(F.like(F.col("name"), F.col("pattern")))
         .select("product_id", "group_id")
     )
 
-    wild = pats.filter(F.length("anchor") == 0)
+    wild = pats.filter("anchor_len = 0")
     cap = F.lit(LENGTH_BUCKET_CAP)
     wild_buckets = wild.select(
         "group_id", "pattern", "min_len",
