@@ -1,5 +1,6 @@
 """Token files, packing, sharding, language identification, archives and chats: round trips and laws."""
 
+import hashlib
 import datetime as dt
 import gzip
 from collections import Counter, defaultdict
@@ -17,7 +18,7 @@ from tradeledger.llm.token_coder import decode_block, encode_block
 from tradeledger.llm.token_files import read_token_files, write_token_files
 from tradeledger.llm.tokens import TextEncoder
 from tradeledger.llm.url_filters import filter_captures
-from tradeledger.llm.warc import read_archives, salvage, warc_record, write_archives
+from tradeledger.llm.warc import digest, read_archives, salvage, warc_record, write_archives
 
 pytest_plugins = ["odd_rows"]
 
@@ -162,3 +163,22 @@ def test_lists_apply_as_they_stood(spark):
     )
     expected = {n: ["bad"] if n % 20 < 10 and n < 3990 else [] for n in range(0, 4100, 7)}
     assert {r.page_id: r.lists for r in found.collect()} == expected | {-1: ["ads"], -2: [], -3: [], -4: [], -5: ["old"]}
+
+
+@pytest.mark.parametrize("algorithm", ["sha1", "sha256", "md5", "blake3"])
+@pytest.mark.parametrize("http", [True, False])
+def test_digests_of_other_archives(algorithm, http):
+    """Made-up records with hexadecimal digests, of HTTP responses and of plain resources."""
+    body = b"first part\r\n\r\nsecond part"
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + body if http else body
+    kind = "application/http;msgtype=response" if http else "text/plain"
+    value = "00" if algorithm == "blake3" else hashlib.new(algorithm, body).hexdigest()
+
+    def archive(value):
+        head = f"WARC/1.0\r\nWARC-Type: resource\r\nContent-Type: {kind}\r\nContent-Length: {len(block)}"
+        return f"{head}\r\nWARC-Payload-Digest: {algorithm}:{value}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    ((_, _, found),) = salvage(archive(value))
+    assert found["payload"] == body and found["payload_digest"] == digest(body)
+    ((_, _, damaged),) = salvage(archive("ab" + value[2:] if value[:2] != "ab" else "cd" + value[2:]))
+    assert ("error" in damaged) == (algorithm != "blake3")

@@ -41,6 +41,19 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _has_digest(payload: bytes, stated: str) -> bool:
+    """Whether ``payload`` has the digest stated for it, in base32 or hexadecimal.
+
+    True as well if the algorithm is not known here: such a record cannot be checked.
+    """
+    algorithm, _, value = stated.rpartition(":")
+    algorithm = (algorithm or "sha1").lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return True
+    found = hashlib.new(algorithm, payload).digest()
+    return value.upper().rstrip("=") in (base64.b32encode(found).decode().rstrip("="), found.hex().upper())
+
+
 def warc_record(page: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response record, or without its payload a revisit record if ``refers_to`` is given."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
@@ -136,14 +149,18 @@ def _record(data: bytes, at: int) -> tuple[dict, int]:
     end = start + int(fields["content-length"])
     if data[end : end + 4] != b"\r\n\r\n":
         raise ValueError("record does not end where its length says")
-    http, _, payload = data[start:end].partition(b"\r\n\r\n")
-    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    size = len(payload)
+    http, payload = b"", data[start:end]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    stated = fields.get("warc-payload-digest", "")
+    size, own = len(payload), stated.removeprefix("sha1:")
     if fields.get("warc-type") == "revisit":
         length = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", http)
         size, payload = int(length[1]) if length else None, None
-    elif stated and digest(payload) != stated:
-        raise ValueError("payload fails its digest")
+    else:
+        own = digest(payload)
+        if stated and stated != f"sha1:{own}" and not _has_digest(payload, stated):
+            raise ValueError("payload fails its digest")
     page = lambda name: int(m[1]) if (m := re.search(rf"{_PAGE}(-?\d+)", fields.get(name, ""))) else None
     return {
         "record_type": fields.get("warc-type"),
@@ -151,7 +168,7 @@ def _record(data: bytes, at: int) -> tuple[dict, int]:
         "refers_to": page("warc-refers-to"),
         "target_uri": fields.get("warc-target-uri"),
         "payload_bytes": size,
-        "payload_digest": stated or (digest(payload) if payload is not None else None),
+        "payload_digest": own or None,
         "payload": payload,
     }, end + 4
 
@@ -243,8 +260,9 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     """All records of the archive files in a folder, and the byte gaps left out.
 
     A gap has an ``error`` and no record fields; ``offset`` and ``length`` say
-    where in the file it lies. Revisit records have the size and digest of the
-    payload they refer to, but no payload.
+    where in the file it lies. ``payload_digest`` is the payload's SHA-1 in base32,
+    whatever digest the archive states. Revisit records have the size and stated digest
+    of the payload they refer to, but no payload.
     """
     ship_package(spark)
     return read_blobs(spark, path).mapInArrow(_read(with_payload), _FOUND)
