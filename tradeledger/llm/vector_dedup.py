@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeledger.llm.components import connected_components
+from tradeledger.llm.components import class_groups
 from tradeledger.llm.tables import read_corpus
 from tradeledger.session import materialise, ship_package
 
@@ -169,8 +169,9 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, or hold a null or non-finite component,
     link with nothing; neither do vectors of different widths. Equal vectors are
-    compared once. A row without an id is linked only to equal vectors. Other
-    columns are ignored.
+    compared once. A row without an id is linked only to equal vectors. Rows that
+    share an id are rows like any other; if it is the smallest of their group, all
+    are kept. Other columns are ignored.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -184,13 +185,14 @@ def near_duplicate_vectors(
     distinct = materialise(
         rows.filter("vector IS NOT NULL")
         .groupBy("vector")
-        .agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
-        .select("node", "copies", "vector")
+        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+        # Different vectors may share an id, so each gets a number of its own.
+        .select(F.monotonically_increasing_id().alias("node"), "first", "copies", "vector")
     )
-    compared = distinct.filter("node IS NOT NULL")
+    compared = distinct.filter("first IS NOT NULL").drop("first")
     count, width = compared.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
 
-    known = distinct.select("vector", "node", (F.col("copies") - 1).alias("links"))
+    known = distinct.select("vector", "node", "first", (F.col("copies") - 1).alias("links"))
     if count:
         pivots = min(MOST_PIVOTS, -(-count // CELL_VECTORS))
         drawn = compared.orderBy(F.xxhash64("vector"), "node").limit(pivots).select("vector").toArrow()
@@ -223,13 +225,13 @@ def near_duplicate_vectors(
             .sortWithinPartitions("cell", "block", F.desc("member"))
             .mapInArrow(_links(width, cosine), "node long, other long, links long")
         )
-        groups = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
+        groups = class_groups(found.select(F.col("node").alias("a"), F.col("other").alias("b")), distinct)
         links = found.groupBy("node").agg(F.sum("links").alias("near"))
         known = known.join(links, "node", "left").join(groups, "node", "left")
     else:
-        known = known.withColumns({"near": F.lit(0), "component": F.col("node")})
+        known = known.withColumns({"near": F.lit(0), "group": F.col("first")})
 
-    component = F.coalesce("component", "node", "id")
+    component = F.coalesce("group", "first", "id")
     return rows.join(known, "vector", "left").select(
         F.col("id").alias(id_column),
         (F.coalesce("links", F.lit(0)) + F.coalesce("near", F.lit(0))).cast("long").alias("n_links"),
