@@ -1,12 +1,14 @@
 """Joins by similarity and shared passages against brute force."""
 
 import re
+import tempfile
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from tradeledger.llm import ngram_join
+from tradeledger.llm import ngram_join, vector_dedup
 from tradeledger.llm.components import connected_components
 from tradeledger.llm.decontaminate import benchmark_hits, is_contaminated
 from tradeledger.llm.ngram_join import band_shape, ngram_jaccard_groups, shared_counts
@@ -124,6 +126,24 @@ def test_vector_links(spark):
     }
 
 
+def test_space_for_vectors_that_no_pivot_tells_apart(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_VECTORS", 50)
+    draw = np.random.default_rng(5)
+    base = draw.normal(size=(1500, 64))
+    vectors = np.concatenate([base, base[:300] + draw.normal(size=(300, 64)) * 0.2])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = [(int(i), int(j)) for i, j in zip(*np.nonzero(unit @ unit.T >= 0.95)) if i != j]
+    links, group = Counter(i for i, _ in near), smallest_reachable(range(len(vectors)), near)
+    folder = Path(spark.conf.get("spark.local.dir", None) or tempfile.gettempdir())
+    shuffled = lambda: {f: f.stat().st_size for f in folder.glob("**/blockmgr-*/*/shuffle_*.data")}
+    before = shuffled()
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(rows).collect()
+    written = sum(size for f, size in shuffled().items() if f not in before)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (links[i], group[i]) for i in range(len(vectors))}
+    assert len(near) >= 300 and 0 < written < 10 * vectors.nbytes
+
+
 @pytest.mark.parametrize("job", [ngram_jaccard_groups, lambda d: benchmark_hits(d, d.withColumnRenamed("doc_id", "item_id"))])
 def test_empty_tables(no_documents, job):
     assert job(no_documents).isEmpty()

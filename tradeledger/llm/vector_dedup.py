@@ -1,11 +1,14 @@
 """Near-duplicate embeddings: an exact range join in a metric space cut up by pivots.
 
 Unit vectors with a cosine of at least ``c`` lie within ``r = sqrt(2 - 2c)`` of
-each other. Each vector belongs to the cell of its nearest pivot. It also visits
-every cell that may hold a vector within ``r`` of it: by the triangle inequality,
-those whose radius plus ``r`` reaches it, unless it lies further than ``r`` behind
-the plane between the two pivots. So each cell finds all links of its own
-vectors without looking at another.
+each other. Each vector belongs to the cell of its nearest pivot, and each cell is
+cut into shells of similar distance from it. Every two shells meet once. By the triangle
+inequality, a vector can be linked into another shell only if its distance from
+that shell's pivot is within ``r`` of the shell's own, and it lies no further than
+``r`` behind the plane between the two pivots; only such vectors are compared.
+
+Shells are stored once and read again by the tasks that compare them, so the space
+needed grows with the vectors, although the comparisons may grow with their square.
 """
 
 from __future__ import annotations
@@ -19,13 +22,16 @@ from pyspark.sql import functions as F
 
 from tradeledger.llm.components import class_groups
 from tradeledger.llm.tables import read_corpus
+from tradeledger.llm.workers import BATCH_SETTING
 from tradeledger.session import materialise, ship_package
 
 COSINE = 0.95
-# One pivot for so many vectors, but no more pivots than can be broadcast; larger
-# cells are cut into blocks of so many members, which are joined one by one.
-CELL_VECTORS = 1024
+# One pivot for so many vectors, but no more pivots than can be broadcast; no shell holds more vectors.
+CELL_VECTORS = 4096
 MOST_PIVOTS = 1024
+# Vectors compared with a shell at once, and pairs of shells handed to a Python worker at once.
+_TILE = 512
+_PAIRS_AT_ONCE = 16
 
 
 def _matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,103 +63,109 @@ def _homes(pivots):
     return run
 
 
-def _visits(pivots, radius, reach: float):
-    """The cells that each vector visits."""
+_SHELL = "home long, nearest double, farthest double, node binary, copies binary, width binary, vectors binary"
+
+
+def _shells(width: int, most: int):
+    """Vectors in order of cell and distance, packed into one row for each shell."""
+
+    def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        node, copies, vectors, home, distance = (c.chunk(0) for c in rows.columns)
+        matrix, widths = _matrix(vectors, width)
+        far = distance.to_numpy()
+        blobs = [x.astype(np.int64).tobytes() for x in (node.to_numpy(), copies.to_numpy(), widths)]
+        row = [home[0].as_py(), far.min(), far.max(), *blobs, matrix.tobytes()]
+        types = [pa.int64(), pa.float64(), pa.float64(), *[pa.binary()] * 4]
+        names = [c.split()[0] for c in _SHELL.split(", ")]
+        return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points = pivots.value
-        between = np.maximum(_distances(points, points), 1e-12)
+        home, parts, held = None, [], 0
         for batch in batches:
-            vectors, _ = _matrix(batch.column(2), points.shape[1])
-            far, home = _distances(vectors, points), batch.column(3).to_numpy()
-            own = far[np.arange(len(far)), home]
-            behind = (far**2 - own[:, None] ** 2) / (2 * between[home])
-            near = (far <= radius.value + reach + 1e-9) & (behind <= reach + 1e-9)
-            near[np.arange(len(far)), home] = True
-            rows, cells = np.nonzero(near)
-            ends = np.searchsorted(rows, np.arange(len(far) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], pa.ListArray.from_arrays(pa.array(ends), pa.array(cells, pa.int64()))],
-                names=["node", "copies", "vector", "home", "cells"],
-            )
+            homes = batch.column(3).to_numpy()
+            cuts = np.flatnonzero(np.diff(homes)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(homes)]):
+                while a < b:
+                    if homes[a] != home or held == most:
+                        if parts:
+                            yield packed(parts)
+                        home, parts, held = homes[a], [], 0
+                    taken = min(b - a, most - held)
+                    parts.append(batch.slice(a, taken))
+                    a, held = a + taken, held + taken
+        if parts:
+            yield packed(parts)
 
     return run
 
 
-class _Block:
-    """Members of one block of a cell, and the links found for them so far."""
+class _Shell:
+    """One shell as numpy arrays."""
+
+    def __init__(self, home, nearest, farthest, node, copies, width, vectors):
+        self.home, self.nearest, self.farthest = home, nearest, farthest
+        self.node, self.copies, self.width = (np.frombuffer(x, np.int64) for x in (node, copies, width))
+        self.vectors = np.frombuffer(vectors).reshape(len(self.node), -1)
 
-    def __init__(self, width: int):
-        self.width = width
-        self.parts: list[tuple] = []
-        self.node = None
+    def reaching(self, other: _Shell, pivots: np.ndarray, reach: float) -> np.ndarray:
+        """Positions of the vectors that may be linked to one of ``other``."""
+        own, far = _distances(self.vectors, pivots[[self.home, other.home]]).T
+        near = (far <= other.farthest + reach + 1e-9) & (far >= other.nearest - reach - 1e-9)
+        if self.home != other.home:
+            between = max(_distances(pivots[[self.home]], pivots[[other.home]])[0, 0], 1e-12)
+            near &= (far**2 - own**2) / (2 * between) <= reach + 1e-9
+        return np.flatnonzero(near)
 
-    def add(self, node, copies, vectors) -> None:
-        self.parts.append((node, copies, *_matrix(vectors, self.width)))
 
-    def close(self) -> None:
-        if self.node is None:
-            self.node, self.copies, self.vectors, self.widths = (np.concatenate(x) for x in zip(*self.parts))
-            self.links = np.zeros(len(self.node), dtype=np.int64)
-            self.group = np.arange(len(self.node))
-            self.single = self.vectors.astype(np.float32)
+def _compare(a: _Shell, b: _Shell, at_a: np.ndarray, at_b: np.ndarray, cosine: float) -> tuple[np.ndarray, ...]:
+    """``node, other, links`` of linked vectors: how many links each has, and one node it is joined to.
 
-    def compare(self, node, copies, vectors, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-        """Count links to visitors; return each linked visitor with one member linked to it."""
-        self.close()
-        vectors, widths = _matrix(vectors, self.width)
+    The joins connect all that the links connect, with at most two rows for each vector.
+    """
+    same = a.node[0] == b.node[0]
+    single = b.vectors[at_b].astype(np.float32)
+    links_a, links_b = np.zeros(len(a.node), np.int64), np.zeros(len(b.node), np.int64)
+    group, joined = np.arange(len(b.node)), []
+    for start in range(0, len(at_a), _TILE):
+        tile = at_a[start : start + _TILE]
         # Single precision finds candidates, double precision decides.
-        visitor, member = np.nonzero(vectors.astype(np.float32) @ self.single.T >= cosine - 1e-4)
-        exact = np.empty(len(visitor))
-        for at in range(0, len(visitor), 1 << 16):
+        close = a.vectors[tile].astype(np.float32) @ single.T >= cosine - 1e-4
+        if not close.any():
+            continue
+        i, j = np.nonzero(close)
+        i, j = tile[i], at_b[j]
+        exact = np.empty(len(i))
+        for at in range(0, len(i), 1 << 16):
             part = slice(at, at + (1 << 16))
-            exact[part] = np.einsum("ij,ij->i", vectors[visitor[part]], self.vectors[member[part]])
-        linked = (exact >= cosine) & (node[visitor] != self.node[member]) & (widths[visitor] == self.widths[member])
-        visitor, member = visitor[linked], member[linked]
-        np.add.at(self.links, member, copies[visitor])
-        first = np.flatnonzero(np.diff(visitor, prepend=-1))
-        for a, b in zip(first, np.append(first[1:], len(visitor))):
-            groups = np.unique(self.group[member[a:b]])
+            exact[part] = np.einsum("ij,ij->i", a.vectors[i[part]], b.vectors[j[part]])
+        linked = (exact >= cosine) & (a.node[i] != b.node[j]) & (a.width[i] == b.width[j])
+        i, j = i[linked], j[linked]
+        np.add.at(links_a, i, b.copies[j])
+        if not same:
+            np.add.at(links_b, j, a.copies[i])
+        first = np.flatnonzero(np.diff(i, prepend=-1))
+        for x, y in zip(first, np.append(first[1:], len(i))):
+            groups = np.unique(group[j[x:y]])
             if len(groups) > 1:
-                self.group[np.isin(self.group, groups)] = groups[0]
-        return node[visitor[first]], self.node[member[first]]
+                group[np.isin(group, groups)] = groups[0]
+        joined.append((a.node[i[first]], b.node[j[first]], links_a[i[first]]))
+    moved = np.flatnonzero((links_b > 0) | (group != np.arange(len(group))))
+    joined.append((b.node[moved], b.node[group[moved]], links_b[moved]))
+    return tuple(np.concatenate(x) for x in zip(*joined))
 
 
-def _links(width: int, cosine: float):
-    """Links in each block; its members come first, then all visitors of its cell."""
+def _links(pivots, reach: float, cosine: float):
+    """Links between the two shells of each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(node, other, links):
-            columns = [pa.array(np.asarray(x, dtype=np.int64)) for x in (node, other, links)]
-            return pa.RecordBatch.from_arrays(columns, names=["node", "other", "links"])
-
-        def finished():
-            block.close()
-            return rows(block.node, block.node[block.group], block.links)
-
-        key, block = None, None
         for batch in batches:
-            cell, part, member = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            cuts = np.flatnonzero((np.diff(cell) != 0) | (np.diff(part) != 0) | (np.diff(member.astype(int)) != 0)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(cell)]):
-                if a == b:
-                    continue
-                if (cell[a], part[a]) != key:
-                    if block:
-                        yield finished()
-                    key, block = (cell[a], part[a]), _Block(width)
-                if member[a]:
-                    own = batch.slice(a, b - a)
-                    block.add(own.column(3).to_numpy(), own.column(4).to_numpy(), own.column(5))
-                    continue
-                for at in range(a, b, 1024):
-                    own = batch.slice(at, min(1024, b - at))
-                    node, other = block.compare(
-                        own.column(3).to_numpy(), own.column(4).to_numpy(), own.column(5), cosine
-                    )
-                    yield rows(node, other, np.zeros(len(node)))
-        if block:
-            yield finished()
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                a, b = _Shell(*row[: len(row) // 2]), _Shell(*row[len(row) // 2 :])
+                at_a, at_b = a.reaching(b, pivots.value, reach), b.reaching(a, pivots.value, reach)
+                if len(at_a) and len(at_b):
+                    columns = _compare(a, b, at_a, at_b, cosine)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "other", "links"])
 
     return run
 
@@ -197,34 +209,24 @@ def near_duplicate_vectors(
         pivots = min(MOST_PIVOTS, -(-count // CELL_VECTORS))
         drawn = compared.orderBy(F.xxhash64("vector"), "node").limit(pivots).select("vector").toArrow()
         points = spark.sparkContext.broadcast(_matrix(drawn.column(0).combine_chunks(), width)[0])
-        housed = materialise(
-            compared.mapInArrow(
-                _homes(points), "node long, copies long, vector array<double>, home long, distance double"
-            )
-        )
-        # At most one row for each pivot.
-        cells = housed.groupBy("home").agg(F.max("distance").alias("radius"), F.count(F.lit(1)).alias("n"))
-        cells = materialise(cells.withColumn("blocks", F.ceil(F.col("n") / CELL_VECTORS).cast("int")))
-        radius = np.full(pivots, -np.inf)
-        for cell in cells.collect():
-            radius[cell["home"]] = cell["radius"]
-        visits = housed.mapInArrow(
-            _visits(points, spark.sparkContext.broadcast(radius), float(np.sqrt(2 - 2 * cosine))),
-            "node long, copies long, vector array<double>, home long, cells array<long>",
+        housed = compared.mapInArrow(
+            _homes(points), "node long, copies long, vector array<double>, home long, distance double"
         )
-        own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-        block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        sizes = cells.select(F.col("home").alias("cell"), "blocks")
-        members = housed.withColumnRenamed("home", "cell").join(sizes, "cell")
-        guests = visits.withColumn("cell", F.explode("cells")).join(sizes, "cell")
-        columns = ["node", "copies", "vector"]
-        found = materialise(
-            members.select("cell", own.alias("block"), F.lit(True).alias("member"), *columns)
-            .union(guests.select("cell", block.alias("block"), F.lit(False).alias("member"), *columns))
-            .repartition("cell", "block")
-            .sortWithinPartitions("cell", "block", F.desc("member"))
-            .mapInArrow(_links(width, cosine), "node long, other long, links long")
+        shells = materialise(
+            housed.repartitionByRange("home", "distance", "node")
+            .sortWithinPartitions("home", "distance")
+            .mapInArrow(_shells(width, CELL_VECTORS), _SHELL)
+            .withColumn("shell", F.monotonically_increasing_id())
         )
+        others = shells.select(*[F.col(c).alias(f"other_{c}") for c in shells.columns])
+        pairs = shells.join(others, F.col("shell") <= F.col("other_shell")).drop("shell", "other_shell")
+        reach = float(np.sqrt(2 - 2 * cosine))
+        rows_at_once = spark.conf.get(BATCH_SETTING)
+        spark.conf.set(BATCH_SETTING, _PAIRS_AT_ONCE)
+        try:
+            found = materialise(pairs.mapInArrow(_links(points, reach, cosine), "node long, other long, links long"))
+        finally:
+            spark.conf.set(BATCH_SETTING, rows_at_once)
         groups = class_groups(found.select(F.col("node").alias("a"), F.col("other").alias("b")), distinct)
         links = found.groupBy("node").agg(F.sum("links").alias("near"))
         known = known.join(links, "node", "left").join(groups, "node", "left")
