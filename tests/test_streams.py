@@ -6,7 +6,9 @@ import shutil
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
@@ -87,6 +89,33 @@ def test_an_older_line_corrects_the_prices_of_later_ones():
     assert [x[-1] for x in both] == [50_000, 49_000] and spend == 20 * 50_000 + 49_000
 
 
+class HeldState(list):
+    """State of one key, in memory."""
+
+    get = list.copy
+    appendList = list.extend
+
+    def put(self, rows):
+        self[:] = rows
+
+
+def test_firms_that_share_state_are_priced_apart():
+    pricing_state, states = line_pricing.FirmPricing(), {}
+    pricing_state.init(SimpleNamespace(getListState=lambda name, _: states.setdefault(name, HeldState())))
+    pricing_state.handleInitialState((0,), pd.DataFrame({"firm": [7], "spend": [50_000]}), None)
+
+    def price(*lines):
+        rows = [(firm, seq, 1, 1, count, None, 50_000, None, None) for firm, seq, count in lines]
+        arrived = pd.DataFrame(rows, columns=["firm", *line_pricing.LINE, "reason"])
+        out = pd.concat(pricing_state.handleInputRows((0,), iter([arrived]), None))
+        return dict(zip(out["line_seq"], out["price"]))
+
+    assert price((7, 5, 1), (8, 6, 1)) == {5: 49_950, 6: 50_000}
+    # Only the firm whose older line comes late is priced again.
+    assert price((8, 2, 20), (7, 9, 1)) == {2: 50_000, 6: 49_000, 9: 49_900}
+    assert len(states["accounts"]) == 2 and len(states["lines"]) == 4
+
+
 @pytest.mark.parametrize("listed, spend", [(1_00, 0), (1_00, 10**9), (999_99, 4_99), (999_99, 5_00), (12_31, -5_00), (0, 77), (-50, 3)])
 def test_prices_in_cents_equal_those_in_decimals(spark, listed, spend):
     row = spark.range(1).select(loyalty_price(F.lit(Decimal(listed) / 100), F.lit(Decimal(spend) / 100)).alias("price"))
