@@ -1,7 +1,7 @@
 """Approximate aggregates: distinct products per firm, note-amount quantiles,
 products on the largest share of lines.
 
-Each is a single scan with mergeable partial aggregates (HyperLogLog++
+Each is a single scan with mergeable partial aggregates (HyperLogLog
 sketches, quantile summaries, per-product counters), so the shuffle carries
 sketches, not rows.
 """
@@ -17,9 +17,9 @@ from tradeledger.functions.money import line_amount
 from tradeledger.operators.base import lines_with_notes
 from tradeledger.sources.tables import ShopTables
 
-# HyperLogLog++ relative standard deviation; 1% keeps nearly all estimates
-# within a few percent, and small counts are exact in the sparse encoding.
-REACH_RSD = 0.01
+# Registers of a firm's sketch, as a power of 2: a standard error of 0.8 %. A firm with few
+# products has a small sketch, and its count is all but exact.
+REACH_REGISTERS = 14
 # Quantile-summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # Products whose share of all line rows reaches this are reported.
@@ -34,7 +34,7 @@ def approx_firm_product_reach(notes: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         lines_with_notes(lines.select("note_id", "product_id"), notes, "firm_id")
         .groupBy("firm_id")
-        .agg(F.approx_count_distinct("product_id", rsd=REACH_RSD).alias("products"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("product_id", REACH_REGISTERS)).alias("products"))
     )
 
 
