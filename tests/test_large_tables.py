@@ -6,12 +6,13 @@ from tradeledger.operators.approx import approx_firm_product_reach
 from tradeledger.sources.tables import ShopTables
 
 SCAN = "spark.sql.files.maxPartitionBytes"
+SHUFFLED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @pytest.fixture
 def own_settings(spark):
-    before = {key: spark.conf.get(key, None) for key in (SCAN, PARTS)}
+    before = {key: spark.conf.get(key, None) for key in (SCAN, SHUFFLED, PARTS)}
     for key in before:
         spark.conf.unset(key)
     yield spark
@@ -26,7 +27,7 @@ def test_shuffles_are_cut_by_the_size_of_the_tables(own_settings, tmp_path):
     with open(tmp_path / "product_in_note.parquet", "wb") as f:
         f.truncate(400 << 20)  # made up for the test: a hole, not rows
     ShopTables(spark, str(tmp_path))
-    assert (spark.conf.get(PARTS), spark.conf.get(SCAN)) == ("100", "8m")
+    assert [spark.conf.get(key) for key in (PARTS, SCAN, SHUFFLED)] == ["100", "8m", "16m"]
 
 
 def test_a_scan_size_of_the_session_stays(own_settings, tmp_path):
