@@ -35,6 +35,11 @@ def test_encoder_equals_the_library(vocabulary, odd_texts):
     assert TextEncoder(vocabulary, remembered=40).documents(texts) == token_bytes(vocabulary, texts)
 
 
+def test_coded_blocks_hold_any_32_bit_id():
+    ids = np.array([0, 65_535, 65_536, 2**32 - 1], "<u4")
+    assert (decode_block(encode_block(ids))[0] == ids).all()
+
+
 @pytest.mark.parametrize("n, top", [(0, 1), (1, 9), (5000, 50_000), (40_000, 3)])
 def test_coded_blocks(n, top):
     ids = np.random.default_rng(n).integers(0, top, n).astype("<u4")
