@@ -3,6 +3,7 @@
 import hashlib
 import datetime as dt
 import gzip
+import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -35,6 +36,15 @@ def test_encoder_equals_the_library(vocabulary, odd_texts):
     assert TextEncoder(vocabulary, remembered=40).documents(texts) == token_bytes(vocabulary, texts)
 
 
+def test_encoder_remembers_the_words_of_a_large_text(vocabulary):
+    # Made-up words: every string of four letters from a to v.
+    text = " ".join(map("".join, itertools.product("abcdefghijklmnopqrstuv", repeat=4)))
+    encoder = TextEncoder(vocabulary)
+    first = encoder.documents([text])
+    encoder._model = None  # any further word would fail
+    assert encoder.documents([text]) == first
+
+
 def test_coded_blocks_hold_any_32_bit_id():
     ids = np.array([0, 65_535, 65_536, 2**32 - 1], "<u4")
     assert (decode_block(encode_block(ids))[0] == ids).all()
