@@ -10,7 +10,7 @@ from tradeledger.operators import hierarchy
 from tradeledger.operators.base import firm_spend_frame
 from tradeledger.operators.pricing import loyalty_price_for_pairs
 from tradeledger.operators.tree_labels import over_ranges, subtree_top, subtree_totals, totals, tree_labels
-from tradeledger.plans.sqlfunctions import sql_scalar_functions_job
+from tradeledger.plans.sqlfunctions import _SCALAR_FUNCTIONS, register_scalar_functions, sql_scalar_functions_job
 from tradeledger.sources.tables import ShopTables
 
 GROUPS = "id long, name string, description string, parent_group_id long"
@@ -166,3 +166,26 @@ def test_sql_functions_equal_the_jobs(spark):
     assert {r.first_product_id: r.first_price for r in found.values() if r.first_product_id} == {
         r.first_product_id: prices[r.first_product_id] for r in found.values() if r.first_product_id
     }
+
+
+def test_sql_lookups_join_by_key(spark):
+    """A lookup of a product or firm must not compare each row with the whole table, however large it is."""
+    register_scalar_functions(spark, f"{data_dir()}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        priced = spark.sql("SELECT loyalty_price(id, id) AS price FROM shop_product")
+        assert "NestedLoopJoin" not in priced._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_sql_list_price_refuses_repeated_products(spark):
+    register_scalar_functions(spark, f"{data_dir()}/sf0.001")
+    twice = spark.table("shop_product").filter("id <= 2")
+    twice.unionByName(twice.filter("id = 1")).createOrReplaceTempView("shop_product")
+    register = [s for s in _SCALAR_FUNCTIONS if "list_price" in s or "only_price" in s]
+    for statement in register[:2]:
+        spark.sql(statement)
+    assert spark.sql("SELECT list_price(id) AS price FROM VALUES (2L), (NULL) AS t(id)").count() == 2
+    with pytest.raises(Exception, match="same id"):
+        spark.sql("SELECT list_price(id) AS price FROM VALUES (1L) AS t(id)").collect()

@@ -136,16 +136,23 @@ def sql_report_functions_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Lookups are aggregates, which Spark joins by key; a bare column would be compared with every row of the table.
 _SCALAR_FUNCTIONS = (
+    """
+    CREATE OR REPLACE TEMPORARY FUNCTION only_price(found STRUCT<products: BIGINT, price: DECIMAL(10,2)>)
+    RETURNS DECIMAL(10,2)
+    RETURN CASE WHEN found.products > 1 THEN raise_error('several products have the same id') ELSE found.price END
+    """,
     """
     CREATE OR REPLACE TEMPORARY FUNCTION list_price(for_product BIGINT)
     RETURNS DECIMAL(10,2)
-    RETURN (SELECT p.price FROM shop_product p WHERE p.id = for_product)
+    RETURN only_price((SELECT struct(count(*) AS products, max(p.price) AS price)
+                       FROM shop_product p WHERE p.id = for_product))
     """,
     """
     CREATE OR REPLACE TEMPORARY FUNCTION firm_spend(for_firm BIGINT)
     RETURNS DECIMAL(31,2)
-    RETURN (SELECT s.spend FROM shop_firm_spend s WHERE s.firm_id = for_firm)
+    RETURN (SELECT max(s.spend) FROM shop_firm_spend s WHERE s.firm_id = for_firm)
     """,
     """
     CREATE OR REPLACE TEMPORARY FUNCTION loyalty_price(for_product BIGINT, for_firm BIGINT)
