@@ -25,6 +25,7 @@ from tradeledger.operators.base import (
     note_totals_frame,
     zero_if_null,
 )
+from tradeledger.operators.key_bitmaps import missing_keys, with_missing_flag
 from tradeledger.sources.schemas import AMOUNT
 from tradeledger.sources.tables import ShopTables
 
@@ -226,68 +227,83 @@ def firm_debts_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 # firm rankings
 
 
-def _purchases(notes: DataFrame, lines: DataFrame, product: DataFrame) -> DataFrame:
-    """``firm_id, product_id, known, product_name, lines, units, revenue`` over lines of existing notes.
+# A firm's products are dealt to so many tasks, so that none holds all that a large firm bought.
+_FIRM_PARTS = 8
 
-    ``known`` tells whether the product exists. Lines are counted per firm and
-    product before they meet the catalogue.
+
+def firm_purchases(notes: DataFrame, lines: DataFrame, product: DataFrame) -> DataFrame:
+    """Per firm with lines: its spend and the picks and totals that both rankings are made of.
+
+    ``by_lines``, ``by_units`` and ``earner`` are its best existing products, ``has_unknown``,
+    ``unknown_units`` and ``unknown_revenue`` cover lines of products that do not exist.
+    The lines are dealt once by firm and part of the products; what is counted per product
+    there is reduced to a few rows per firm before it moves again.
     """
-    p = product.select(
-        F.col("id").alias("product_id"), F.col("name").alias("product_name"), F.lit(True).alias("known")
-    )
-    return (
+    missing = missing_keys({"lines": lines, "product": product}, (("lines", "product_id", "product", "id"),))
+    bought = (
         lines_with_notes(lines, notes, "firm_id")
-        .groupBy("firm_id", "product_id")
+        .withColumn("part", F.pmod(F.hash("product_id"), F.lit(_FIRM_PARTS)))
+        .repartition("firm_id", "part")
+        .groupBy("firm_id", "part", "product_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("count").alias("units"),
             sum_amount().alias("revenue"),
         )
-        .join(p, "product_id", "left")
-        .withColumn("known", F.coalesce("known", F.lit(False)))
+    )
+    known = ~F.col("missing") & F.col("product_id").isNotNull()
+    unknown = lambda measure: F.sum(F.when(~known, F.col(measure)))
+    return with_missing_flag(bought, missing, "lines", "product_id", "missing").groupBy("firm_id").agg(
+        F.sum("revenue").alias("total_bought"),
+        _best("lines", known).alias("by_lines"),
+        _best("units", known).alias("by_units"),
+        _best("revenue", known).alias("earner"),
+        F.max(~known).alias("has_unknown"),
+        unknown("units").alias("unknown_units"), unknown("revenue").alias("unknown_revenue"),
     )
 
 
-def _best(measure: str) -> Column:
+def _best(measure: str, known: Column) -> Column:
     """The existing product with the most of ``measure``, ties to the lowest id, as a sortable struct."""
-    order = F.struct((-F.col(measure)).alias("score"), F.lit(False).alias("none"), "product_id", "product_name")
-    return F.min(F.when(F.col("known"), order))
+    return F.min(F.when(known, F.struct((-F.col(measure)).alias("score"), F.lit(False).alias("none"), "product_id")))
 
 
 def _ranking(
-    firm: DataFrame, notes: DataFrame, per_firm: DataFrame, popular: Column, top_revenue: Column
+    firm: DataFrame, notes: DataFrame, per_firm: DataFrame, product: DataFrame, popular: Column, top_revenue: Column
 ) -> DataFrame:
-    """Every firm with its notes, its spend and the two picks made from ``per_firm``."""
+    """Every firm with its notes, its spend and the names of the two picks made from ``per_firm``."""
     note_counts = notes.groupBy("firm_id").agg(F.count(F.lit(1)).alias("total_notes"))
+    picked = per_firm.select(
+        "firm_id", "total_bought", popular["product_id"].alias("popular"), top_revenue["product_id"].alias("earner")
+    )
+    for pick, name in (("popular", "most_popular_product"), ("earner", "top_revenue_product")):
+        names = product.groupBy(F.col("id").alias(pick)).agg(F.min("name").alias(name))
+        picked = picked.join(names, pick, "left")
     return (
         firm.select(F.col("id").alias("firm_id"), "name")
         .join(note_counts, "firm_id", "left")
-        .join(per_firm, "firm_id", "left")
+        .join(picked, "firm_id", "left")
         .select(
             F.col("firm_id").alias("id"), "name",
             F.coalesce("total_notes", F.lit(0)).cast("long").alias("total_notes"),
             zero_if_null("total_bought").cast(AMOUNT).alias("total_bought"),
-            popular["product_name"].alias("most_popular_product"),
-            top_revenue["product_name"].alias("top_revenue_product"),
+            "most_popular_product", "top_revenue_product",
         )
         .filter(F.col("total_bought") >= 0)
     )
 
 
 def firm_ranking_by_lines(
-    firm: DataFrame, notes: DataFrame, lines: DataFrame, product: DataFrame
+    firm: DataFrame, notes: DataFrame, lines: DataFrame, product: DataFrame, purchases: DataFrame | None = None
 ) -> DataFrame:
     """Per firm: notes, spend, the product on most of its lines, the top earner.
 
     Only lines naming an existing product compete; ties go to the lowest
-    product id. Firms with negative spend are left out. The lines are read
-    once: one aggregate per firm yields its spend and both picks.
+    product id. Firms with negative spend are left out. ``purchases`` are those of
+    :func:`firm_purchases`, where the caller has them.
     """
-    per_firm = _purchases(notes, lines, product).groupBy("firm_id").agg(
-        F.sum("revenue").alias("total_bought"),
-        _best("lines").alias("popular"), _best("revenue").alias("earner"),
-    )
-    return _ranking(firm, notes, per_firm, F.col("popular"), F.col("earner"))
+    per_firm = firm_purchases(notes, lines, product) if purchases is None else purchases
+    return _ranking(firm, notes, per_firm, product, F.col("by_lines"), F.col("earner"))
 
 
 def firm_ranking_by_lines_job(spark: SparkSession, root: str) -> DataFrame:
@@ -296,22 +312,17 @@ def firm_ranking_by_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def firm_ranking_by_units(
-    firm: DataFrame, notes: DataFrame, lines: DataFrame, product: DataFrame
+    firm: DataFrame, notes: DataFrame, lines: DataFrame, product: DataFrame, purchases: DataFrame | None = None
 ) -> DataFrame:
     """Per firm: notes, spend, the product bought in most units, the top earner.
 
     Besides the existing products on its lines, a firm has one "no product"
     candidate when it has no notes, an empty note, or lines naming an unknown
     product; it scores the sums of those unknown-product lines (or 0), loses
-    ties to every product and is reported as NULL.
+    ties to every product and is reported as NULL. ``purchases`` are those of
+    :func:`firm_purchases`, where the caller has them.
     """
-    unknown = lambda measure: F.sum(F.when(~F.col("known"), F.col(measure)))
-    bought = _purchases(notes, lines, product).groupBy("firm_id").agg(
-        F.sum("revenue").alias("total_bought"),
-        _best("units").alias("popular"), _best("revenue").alias("earner"),
-        F.max(~F.col("known")).alias("has_unknown"),
-        unknown("units").alias("unknown_units"), unknown("revenue").alias("unknown_revenue"),
-    )
+    bought = firm_purchases(notes, lines, product) if purchases is None else purchases
     # Read apart, by note id only: a join that keeps notes without lines could not split a huge note.
     empty = (
         notes.select(F.col("id").alias("note_id"), "firm_id")
@@ -323,11 +334,13 @@ def firm_ranking_by_units(
 
     def pick(best: str, score: str) -> Column:
         kind = per_firm.schema[best].dataType
-        nothing = F.struct(-F.coalesce(score, F.lit(0)), F.lit(True), F.lit(None), F.lit(None)).cast(kind)
+        nothing = F.struct(-F.coalesce(score, F.lit(0)), F.lit(True), F.lit(None)).cast(kind)
         competes = F.coalesce("has_unknown", F.lit(False)) | F.coalesce("has_empty", F.lit(False))
         return F.array_min(F.array(F.col(best), F.when(competes, nothing)))
 
-    return _ranking(firm, notes, per_firm, pick("popular", "unknown_units"), pick("earner", "unknown_revenue"))
+    return _ranking(
+        firm, notes, per_firm, product, pick("by_units", "unknown_units"), pick("earner", "unknown_revenue")
+    )
 
 
 def firm_ranking_by_units_job(spark: SparkSession, root: str) -> DataFrame:

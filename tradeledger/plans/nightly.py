@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeledger.functions.calendar import as_date
 from tradeledger.operators import hierarchy, reports
-from tradeledger.session import scratch_path
+from tradeledger.session import materialise, scratch_path
 from tradeledger.sources.tables import ShopTables
 
 
@@ -21,6 +21,8 @@ def six_reports(spark: SparkSession, root: str, as_of=None) -> dict[str, DataFra
     """The six reports for ``as_of``; the monthly report covers its year."""
     as_of = as_date(as_of)
     t = ShopTables(spark, root)
+    # Both rankings are made from the same totals per firm.
+    purchases = materialise(reports.firm_purchases(t.delivery_note, t.product_in_note, t.product))
     return {
         "product_sales": reports.product_sales(
             t.product, t.product_product_group, t.product_group, t.product_in_note
@@ -31,10 +33,10 @@ def six_reports(spark: SparkSession, root: str, as_of=None) -> dict[str, DataFra
         "group_summary": hierarchy.group_summary(t.product_group, t.product_product_group),
         "firm_debts": reports.firm_debts(t.firm, t.delivery_note, t.product_in_note, as_of),
         "firm_ranking_by_lines": reports.firm_ranking_by_lines(
-            t.firm, t.delivery_note, t.product_in_note, t.product
+            t.firm, t.delivery_note, t.product_in_note, t.product, purchases
         ),
         "firm_ranking_by_units": reports.firm_ranking_by_units(
-            t.firm, t.delivery_note, t.product_in_note, t.product
+            t.firm, t.delivery_note, t.product_in_note, t.product, purchases
         ),
     }
 
