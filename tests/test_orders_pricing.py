@@ -183,3 +183,19 @@ def test_sequence_rank_and_running_sums_split_exactly(spark, buckets):
             want[seq] = acc
             acc += v
     assert {r.seq: r.before for r in sums} == want
+
+
+def test_only_products_in_short_supply_are_gone_through(spark, monkeypatch):
+    rows = [(1, 7, 5, 100), (2, 7, 5, 100), (2, 8, 3, 4), (3, 8, 2, 4), (4, 8, 1, 4), (5, 9, 0, 0)]
+    gone_through = []
+    stored = allocation.in_order_buckets
+    monkeypatch.setattr(
+        allocation, "in_order_buckets",
+        lambda df, by: gone_through.extend(r.product_id for r in df.collect()) or stored(df, by),
+    )
+    table = spark.createDataFrame(rows, "request_seq long, product_id long, quantity int, stock int")
+    found = {r.request_seq: r.status for r in allocation.stock_outcomes(table).collect()}
+    assert found == {1: "accepted", 2: "accepted", 3: "rejected", 4: "accepted", 5: "accepted"}
+    assert set(gone_through) == {8}
+    plenty = allocation.stock_outcomes(table.filter("product_id = 7"))
+    assert {r.request_seq: r.status for r in plenty.collect()} == {1: "accepted", 2: "accepted"}
