@@ -199,3 +199,32 @@ def test_only_products_in_short_supply_are_gone_through(spark, monkeypatch):
     assert set(gone_through) == {8}
     plenty = allocation.stock_outcomes(table.filter("product_id = 7"))
     assert {r.request_seq: r.status for r in plenty.collect()} == {1: "accepted", 2: "accepted"}
+
+
+def test_only_firms_below_the_largest_discount_are_priced_in_rounds(spark, monkeypatch):
+    gone_through = []
+    stored = pricing.in_order_buckets
+    monkeypatch.setattr(
+        pricing, "in_order_buckets",
+        lambda df, by: gone_through.extend(r.firm_id for r in df.collect()) or stored(df, by),
+    )
+    # At a list price of 100.00 the discount reaches its cap of 8.00 with a spend of 7,995.00.
+    lines = [
+        (1, 1, 1, None), (1, 2, -2, None), (2, 3, -1, None), (2, 4, 1, None), (3, 5, 1, None), (4, 6, 1, 5),
+        (None, 7, 1, None),
+    ]
+    items = spark.createDataFrame(
+        [(firm, seq, count, given, 100) for firm, seq, count, given in lines],
+        "firm_id long, step_seq long, count int, given_price int, list_price int",
+    ).withColumns({c: F.col(c).cast("decimal(10,2)") for c in ("given_price", "list_price")})
+    history = spark.createDataFrame(
+        [(1, Decimal("9000")), (2, Decimal("8000"))], "firm_id long, spend decimal(31,2)"
+    )
+    found = {r.step_seq: r.price for r in pricing.fold_loyalty_prices(items, history).collect()}
+    assert found == {
+        1: Decimal("92.00"), 2: Decimal("92.00"), 3: Decimal("92.00"), 4: Decimal("92.09"),
+        5: Decimal("100.00"), 6: Decimal("5.00"),
+    }
+    assert set(gone_through) == {2, 3}
+    rich = pricing.fold_loyalty_prices(items.filter("firm_id = 1"), history)
+    assert [r.price for r in rich.collect()] == [Decimal("92.00")] * 2
