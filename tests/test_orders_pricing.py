@@ -228,3 +228,13 @@ def test_only_firms_below_the_largest_discount_are_priced_in_rounds(spark, monke
     assert set(gone_through) == {2, 3}
     rich = pricing.fold_loyalty_prices(items.filter("firm_id = 1"), history)
     assert [r.price for r in rich.collect()] == [Decimal("92.00")] * 2
+
+
+def test_checked_items_come_from_stored_rows(spark):
+    """So that baskets are decoded once, however often the items are read."""
+    t = ShopTables(spark, f"{data_dir()}/sf0.001")
+    _, checked = orders.check_requests(t.note_request, t.product, t.firm, t.worker)
+    _, decided = orders.allocate(t.note_request, t.product, t.firm, t.worker)
+    for items in (checked, decided):
+        assert items.count() > 0
+        assert not [f for f in items.inputFiles() if "note_request" in f]
